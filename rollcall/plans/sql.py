@@ -103,3 +103,44 @@ GROUP BY id HAVING count(DISTINCT user_type) > 1"""
 LABEL_TABLES = """SELECT 'type' AS kind, CAST(user_type AS INTEGER) AS code, type AS label FROM type_labels
 UNION ALL SELECT 'city', CAST(city_id AS INTEGER), title FROM city_labels
 UNION ALL SELECT 'platform', CAST(platform AS INTEGER), platform_name FROM platform_labels"""
+
+COVERAGE_COUNTS = """WITH r AS (SELECT max(id) AS hi FROM account_shards),
+p AS (SELECT count(DISTINCT id) AS present FROM account_shards, r WHERE id BETWEEN 1 AND r.hi)
+SELECT CAST(r.hi - p.present AS BIGINT) AS missing, CAST(p.present AS BIGINT) AS present FROM r, p"""
+
+COVERAGE_BY_BATCH = """WITH r AS (SELECT max(id) AS hi FROM account_shards),
+b AS (SELECT b AS batch_no, 1 + 100008 * b AS lo, least(100008 * (b + 1), r.hi) AS hi
+      FROM r, range(0, (r.hi + 100007) // 100008) t(b)),
+p AS (SELECT (id - 1) // 100008 AS batch_no, count(DISTINCT id) AS present
+      FROM account_shards, r WHERE id BETWEEN 1 AND r.hi GROUP BY 1)
+SELECT b.batch_no, b.lo, b.hi, CAST(coalesce(p.present, 0) AS BIGINT) AS present,
+       CAST(b.hi - b.lo + 1 - coalesce(p.present, 0) AS BIGINT) AS missing
+FROM b LEFT JOIN p USING (batch_no)"""
+
+MISSING_IDS = """WITH r AS (SELECT max(id) AS hi FROM account_shards)
+SELECT t.id FROM r, range(1, r.hi + 1) t(id)
+WHERE t.id NOT IN (SELECT id FROM account_shards WHERE id IS NOT NULL)
+ORDER BY t.id"""
+
+MISSING_ID_RANGES = f"""WITH m AS ({MISSING_IDS}),
+g AS (SELECT id, id - row_number() OVER (ORDER BY id) AS grp FROM m)
+SELECT min(id) AS first_id, max(id) AS last_id, CAST(count(*) AS BIGINT) AS length FROM g GROUP BY grp"""
+
+BACKFILL_REQUESTS = f"""WITH m AS ({MISSING_IDS}),
+p AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos FROM m)
+SELECT pos // 24 AS request_no, list(id ORDER BY id) AS ids FROM p GROUP BY 1"""
+
+ID_RANGE = """SELECT t.id FROM (SELECT max(id) AS hi FROM account_shards) r, range(1, r.hi + 2) t(id)"""
+
+SHARD_INVENTORY = """SELECT shard, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids,
+  min(id) AS min_id, max(id) AS max_id,
+  CAST(sum(CASE WHEN (f = 0 AND l = 0) OR id < f OR id > l THEN 1 ELSE 0 END) AS BIGINT) AS outside_name
+FROM (SELECT *, CAST(regexp_extract(shard, 'data_(-?[0-9]+)_(-?[0-9]+)_([0-9]+)$', 1) AS BIGINT) AS f,
+             CAST(regexp_extract(shard, 'data_(-?[0-9]+)_(-?[0-9]+)_([0-9]+)$', 2) AS BIGINT) AS l
+      FROM account_shards)
+GROUP BY shard"""
+
+DUPLICATE_ACCOUNT_IDS = """SELECT id, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (id, city, country, first_name, last_name, last_seen, can_access_closed, is_closed, photos, deactivated)) AS BIGINT) AS variants,
+  CAST(count(DISTINCT shard) AS BIGINT) AS shards
+FROM account_shards GROUP BY id HAVING count(*) > 1"""
