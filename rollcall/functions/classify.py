@@ -56,16 +56,23 @@ def photo_burst(
     """True when at least ``min_photos`` photos exist and strictly more than
     ``share`` of them fall at or before the earliest photo + ``window`` seconds.
 
-    The window is anchored at the earliest photo, repeated times all count, and
-    the share is compared as an exact fraction (``10 b > 7 n`` for 0.7), so no
-    sort and no floating point is involved.
+    The window is anchored at the earliest photo and repeated times all count.
+    With ``b`` photos in the window out of ``n``, ``b > share * n`` holds
+    exactly when ``b >= k`` for ``k = floor(share * n) + 1``, i.e. when the
+    k-th smallest time is inside the window. That needs one native sort and
+    no per-element lambda (a lambda would re-evaluate the earliest time for
+    every element), and the share stays an exact fraction, so 0.7 of 10
+    photos is not a burst. NULL elements sort first and are skipped.
     """
     p = _col(photos)
     frac = Fraction(str(share)) if not isinstance(share, Fraction) else share
     n = F.size(p)
-    cutoff = F.array_min(p) + F.lit(window)
-    in_window = F.size(F.filter(p, lambda t: t <= cutoff))
-    rule = (n >= F.lit(min_photos)) & (in_window * F.lit(frac.denominator) > n * F.lit(frac.numerator))
+    ordered = F.sort_array(p)
+    nulls = F.when(F.try_element_at(ordered, F.lit(1)).isNull() & (n > 0), n - F.size(F.array_compact(p))).otherwise(F.lit(0))
+    scaled = n.cast("bigint") * F.lit(frac.numerator)
+    k = ((scaled - F.pmod(scaled, F.lit(frac.denominator))) / F.lit(frac.denominator)).cast("bigint")
+    kth = F.try_element_at(ordered, (k + F.lit(1) + nulls).cast("int"))
+    rule = (n >= F.lit(min_photos)) & (kth <= F.array_min(p) + F.lit(window))
     return F.coalesce(F.when(p.isNotNull(), rule), F.lit(False))
 
 

@@ -20,6 +20,7 @@ def local_session(cores: int = 8, app: str = "rollcall", shuffle_partitions: int
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -60,12 +61,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Jobs that need somewhere to write (a new shard, a staging area, a
     streaming checkpoint) and were not given an explicit path use this, so
-    every executor sees the same storage.
+    every executor sees the same storage. A session in local mode without a
+    checkpoint folder gets a private temporary one; on a cluster the folder
+    must be configured.
     """
+    root = shared_dir(spark)
+    return f"{root.rstrip('/')}/rollcall-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; in local mode a private one is made if none is set."""
     root = checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = ensure_checkpoint_dir(spark)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder or pass an explicit output path")
-    return f"{root.rstrip('/')}/rollcall-{purpose}-{uuid.uuid4().hex[:12]}"
+    return root
 
 
 def is_local_path(path: str) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.idlines import invalid_reason, parse_id_line
+from rollcall.session import shared_dir
 
 
 def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +28,7 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
+    shared_dir(spark)
     raw = raw.checkpoint(eager=True)
     splits = raw.groupBy("source_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
