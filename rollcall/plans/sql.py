@@ -144,3 +144,7 @@ DUPLICATE_ACCOUNT_IDS = """SELECT id, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(DISTINCT (id, city, country, first_name, last_name, last_seen, can_access_closed, is_closed, photos, deactivated)) AS BIGINT) AS variants,
   CAST(count(DISTINCT shard) AS BIGINT) AS shards
 FROM account_shards GROUP BY id HAVING count(*) > 1"""
+
+FETCH_OUTCOME_SUMMARY = """SELECT status, attempts, CAST(count(*) AS BIGINT) AS responses,
+  CAST(count(DISTINCT request_no) AS BIGINT) AS requests, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM api_responses GROUP BY status, attempts"""
