@@ -148,3 +148,55 @@ FROM account_shards GROUP BY id HAVING count(*) > 1"""
 FETCH_OUTCOME_SUMMARY = """SELECT status, attempts, CAST(count(*) AS BIGINT) AS responses,
   CAST(count(DISTINCT request_no) AS BIGINT) AS requests, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM api_responses GROUP BY status, attempts"""
+
+SERVICE_RANGE = "(SELECT max(id) AS hi FROM service_profiles)"
+
+GROUP_REQUESTS = f"""SELECT (t.id - 1) // 24 AS request_no, list(t.id ORDER BY t.id) AS ids
+FROM {SERVICE_RANGE} r, range(1, r.hi + 1) t(id)
+GROUP BY 1"""
+
+PLAN_BATCHES = f"""SELECT (t.id - 1) // 100008 AS batch_no, min(t.id) AS lo, max(t.id) AS hi,
+  CAST(count(DISTINCT (t.id - 1) // 24) AS INTEGER) AS n_requests
+FROM {SERVICE_RANGE} r, range(1, r.hi + 1) t(id) GROUP BY 1"""
+
+ASSIGN_SLOTS = f"""WITH q AS (SELECT DISTINCT (t.id - 1) // 24 AS request_no FROM {SERVICE_RANGE} r, range(1, r.hi + 1) t(id)),
+b AS (SELECT request_no, request_no // 4167 AS batch_no FROM q),
+n AS (SELECT batch_no, min(request_no) AS first_no, count(*) AS n FROM b GROUP BY 1)
+SELECT b.request_no, b.batch_no, CAST(((b.request_no - n.first_no + 1) * 4 - 1) // n.n AS INTEGER) AS slot
+FROM b JOIN n USING (batch_no)"""
+
+REQUEST_URLS = f"""SELECT request_no,
+  'https://api.example.test/method/execute.getUsersData?v=5.199&user_ids=' || string_agg(CAST(id AS VARCHAR), ',' ORDER BY id)
+  || '&fields=last_seen,city,country' AS url
+FROM (SELECT t.id, (t.id - 1) // 24 AS request_no FROM {SERVICE_RANGE} r, range(1, r.hi + 1) t(id))
+GROUP BY request_no"""
+
+VALID_ID_LINES = """SELECT source_file, line_no, CAST(t AS BIGINT) AS id
+FROM (SELECT source_file, line_no, regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS t FROM id_list_lines)
+WHERE regexp_full_match(t, '[+-]?[0-9]{1,18}')"""
+
+READ_ID_LIST = VALID_ID_LINES
+
+GROUP_ID_LIST = f"""WITH p AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos FROM ({VALID_ID_LINES}))
+SELECT pos // 24 AS request_no, list(id ORDER BY id) AS ids FROM p GROUP BY 1"""
+
+CLEANED_PROFILES = """WITH ph AS (SELECT owner_id, list_sort(list(date)) AS dates FROM service_photos WHERE album_id = 'profile' GROUP BY owner_id)
+SELECT p.id,
+  CASE WHEN p.city IS NULL THEN NULL ELSE struct_pack(id := struct_extract(p.city, 'id'), title := CAST(NULL AS VARCHAR)) END AS city,
+  CASE WHEN p.country IS NULL THEN NULL ELSE struct_pack(id := struct_extract(p.country, 'id'), title := CAST(NULL AS VARCHAR)) END AS country,
+  CASE WHEN p.first_name IN ('', 'DELETED') THEN NULL ELSE p.first_name END AS first_name,
+  CASE WHEN p.last_name IN ('', 'DELETED') THEN NULL ELSE p.last_name END AS last_name,
+  p.last_seen, p.can_access_closed, p.is_closed,
+  CASE WHEN p.has_photo_list THEN coalesce(ph.dates, CAST([] AS BIGINT[])) END AS photos,
+  p.deactivated
+FROM service_profiles p LEFT JOIN ph ON ph.owner_id = p.id"""
+
+INGEST_RANGE = CLEANED_PROFILES
+
+BACKFILL_IDS = f"""WITH c AS ({CLEANED_PROFILES})
+SELECT c.* FROM ({VALID_ID_LINES}) l JOIN c ON c.id = l.id"""
+
+REPAIR_UNTIL_COMPLETE = """WITH r AS (SELECT greatest((SELECT max(id) FROM account_shards), (SELECT max(id) FROM service_profiles)) AS hi)
+SELECT t.id FROM r, range(1, r.hi + 1) t(id)
+WHERE t.id NOT IN (SELECT id FROM account_shards) AND t.id NOT IN (SELECT id FROM service_profiles)
+ORDER BY t.id"""
