@@ -200,3 +200,21 @@ REPAIR_UNTIL_COMPLETE = """WITH r AS (SELECT greatest((SELECT max(id) FROM accou
 SELECT t.id FROM r, range(1, r.hi + 1) t(id)
 WHERE t.id NOT IN (SELECT id FROM account_shards) AND t.id NOT IN (SELECT id FROM service_profiles)
 ORDER BY t.id"""
+
+STORED_ROWS = """SELECT id, city, country, first_name, last_name, last_seen, can_access_closed, is_closed, photos, deactivated
+FROM account_shards"""
+
+SCAN_TYPED = STORED_ROWS
+
+REGISTER_VIEWS = STORED_ROWS
+
+WRITE_TABLE = "SELECT * FROM account_shards"
+
+SCAN_SHARDS = WRITE_TABLE
+
+CONSOLIDATE_SHARDS = f"{STORED_ROWS} WHERE id < 837015103"
+
+COMPACT_BATCHES = f"{STORED_ROWS} WHERE shard NOT LIKE 'data\\_0\\_0\\_%' ESCAPE '\\'"
+
+WRITE_ID_LIST = """SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS line_no, CAST(id AS VARCHAR) AS line
+FROM (SELECT DISTINCT id FROM account_shards)"""
