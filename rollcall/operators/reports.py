@@ -185,9 +185,7 @@ def recent_visitors_by_type(
     An id is recent when any of its stored rows was seen after the cutoff; it
     then counts once for every type among its extended rows. Instead of joining
     the two large tables (many-to-many when ids repeat), both are reduced to
-    ``(id, recent?, type)`` and grouped by id once: the partial aggregate
-    collapses repeated ids before the shuffle, and each id carries at most
-    five type codes.
+    ``(id, recent?, type)`` rows and grouped by id once.
     """
     cutoff = recent_cutoff(anchor, days)
     seen = users.select(
@@ -196,15 +194,39 @@ def recent_visitors_by_type(
         F.lit(None).cast("int").alias("user_type"),
     )
     typed = extended.select("id", F.lit(None).cast("boolean").alias("recent"), "user_type")
+    return recent_types(seen.unionByName(typed), types)
+
+
+def recent_types(signals: DataFrame, types: DataFrame) -> DataFrame:
+    """Per type label, the ids that are recent and have a row of that type.
+
+    ``signals`` holds ``(id, recent, user_type)`` rows; either flag may be
+    NULL. Labels are attached first, so each id carries the set of its labels
+    (at most one per label) and a plain count per label is exact. The partial
+    aggregate collapses repeated ids before the one shuffle by id.
+    """
+    labelled = signals.join(lookup(types), "user_type", "left")
     per_id = (
-        seen.unionByName(typed)
-        .groupBy("id")
-        .agg(F.max("recent").alias("recent"), F.collect_set("user_type").alias("types"))
+        labelled.groupBy("id")
+        .agg(F.max("recent").alias("recent"), F.collect_set("type").alias("labels"))
         .where(F.col("recent"))
     )
     return (
-        per_id.select("id", F.explode("types").alias("user_type"))
-        .join(lookup(types), "user_type")
+        per_id.select(F.explode("labels").alias("type"))
         .groupBy("type")
-        .agg(_amount())
+        .agg(F.count(F.lit(1)).cast("bigint").alias("amount"))
+    )
+
+
+def recent_visitors_by_type_of_rows(
+    users: DataFrame, as_of: int, types: DataFrame, anchor: int = RECENT_ANCHOR, days: int = RECENT_DAYS
+) -> DataFrame:
+    """``recent_visitors_by_type`` when the extended rows are the stored rows
+    classified with ``as_of``: one scan gives both the recent flag and the type."""
+    from rollcall.functions.classify import user_type
+
+    cutoff = recent_cutoff(anchor, days)
+    signals = users.select(
+        "id", (F.col("last_seen.time") >= F.lit(cutoff)).alias("recent"), user_type(as_of=as_of).alias("user_type")
     )
+    return recent_types(signals, types)

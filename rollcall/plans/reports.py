@@ -94,5 +94,4 @@ def recent_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_visitors_by_type(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
     """Recent visitors split by account type."""
-    users = account_shards(spark, root)
-    return R.recent_visitors_by_type(users, extend_accounts(users, as_of), labels.types(spark, root))
+    return R.recent_visitors_by_type_of_rows(account_shards(spark, root), as_of, labels.types(spark, root))

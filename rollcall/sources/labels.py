@@ -40,9 +40,10 @@ PLATFORMS = [
     (7, "full site"),
 ]
 
-# Label tables are broadcast to every task; refuse to broadcast anything that
-# is not a lookup table.
-MAX_LABEL_ROWS = 100_000
+# Label tables are broadcast to every task; only tables whose stored files are
+# at most this large are (compressed Parquet, so well under the broadcast
+# limit in memory).
+MAX_LABEL_BYTES = 1 << 20
 
 
 def default_types(spark: SparkSession) -> DataFrame:
@@ -69,13 +70,31 @@ def platforms(spark: SparkSession, root: str | None = None) -> DataFrame:
     return read_table(spark, root, PLATFORM_LABELS) if root else default_platforms(spark)
 
 
-def lookup(df: DataFrame, max_rows: int = MAX_LABEL_ROWS) -> DataFrame:
-    """Mark a label table for broadcast once its row count is proven small.
-
-    The check reads at most ``max_rows + 1`` rows. A table that is larger is
-    returned unmarked and joins by shuffle instead.
+def stored_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame reads, or None when it reads none."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def lookup(df: DataFrame, max_bytes: int = MAX_LABEL_BYTES) -> DataFrame:
+    """Mark a label table for broadcast once its size is proven small.
+
+    The bound comes from file metadata, without running a job: a table read
+    from files is broadcast when its files total at most ``max_bytes``; a
+    table built from rows on the driver (the defaults) is small by
+    construction. Anything else joins by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = stored_bytes(df)
+    if size is None or size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -35,3 +35,22 @@ def test_city_type_matrix_sums_to_type_by_city(spark, sf001):
         for t, v in row.asDict().items():
             if t != "title" and v is not None:
                 assert by_city[(row["title"], t)] == v
+
+
+def test_recent_by_type_two_tables_agrees_with_one_scan(spark, odd):
+    from rollcall.operators import reports as R
+    from rollcall.operators.extend import extend_accounts
+    from rollcall.sources import labels
+
+    users = spark.read.parquet(f"{odd}/account_shards.parquet")
+    types = labels.types(spark, odd)
+    two = R.recent_visitors_by_type(users, extend_accounts(users, 1_702_598_400), types)
+    one = R.recent_visitors_by_type_of_rows(users, 1_702_598_400, types)
+    assert sorted(two.collect()) == sorted(one.collect())
+
+
+def test_lookup_broadcasts_small_label_tables(spark, sf001):
+    from rollcall.sources import labels
+
+    plan = labels.lookup(labels.types(spark, sf001))._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan.lower()
