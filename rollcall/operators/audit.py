@@ -90,33 +90,34 @@ def missing_id_ranges(users: DataFrame, start: int, finish: int) -> DataFrame:
     """Maximal runs ``(first_id, last_id, length)`` of ids of the range stored nowhere.
 
     Present ids are bucketed by ``(id - start) div width``. Inside a bucket a
-    gap lies between an id and the next one; after a bucket's largest id the
-    gap runs to the smallest id of the next non-empty bucket (from a per-bucket
-    table of at most ``MAX_BUCKETS`` rows) or to the end of the range.
+    gap lies between an id and the next one (a window partitioned by bucket,
+    at most ``width`` distinct ids each). Gaps across buckets lie between one
+    non-empty bucket's largest id and the next one's smallest, and the
+    leading gap before the smallest id; both come from a table of one row per
+    bucket (at most ``MAX_BUCKETS`` rows), so the large side is never joined.
     """
     width = bucket_width(start, finish)
     bucket = F.expr(f"(id - {int(start)}) div {int(width)}")
     distinct = ids_in_range(users, start, finish).select(bucket.alias("bucket"), "id").distinct()
     following = distinct.withColumn("next_id", F.lead("id").over(Window.partitionBy("bucket").orderBy("id")))
-
     inner = following.where(F.col("next_id") > F.col("id") + 1).select(
         (F.col("id") + 1).alias("first_id"), (F.col("next_id") - 1).alias("last_id")
     )
-    firsts = distinct.groupBy("bucket").agg(F.min("id").alias("min_id"))
-    firsts = firsts.select("bucket", F.lead("min_id").over(Window.orderBy("bucket")).alias("next_bucket_min"))
-    tails = (
-        following.where(F.col("next_id").isNull())
-        .join(F.broadcast(firsts), "bucket")
-        .select(
-            (F.col("id") + 1).alias("first_id"),
-            (F.coalesce("next_bucket_min", F.lit(finish + 1)) - 1).alias("last_id"),
-        )
+    buckets = distinct.groupBy("bucket").agg(F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+    order = Window.orderBy("bucket")
+    edges = buckets.select(
+        "min_id", "max_id", F.lead("min_id").over(order).alias("next_min"), F.lag("max_id").over(order).alias("prev_max")
+    )
+    across = edges.select(
+        (F.col("max_id") + 1).alias("first_id"), (F.coalesce("next_min", F.lit(finish + 1)) - 1).alias("last_id")
+    )
+    leading = edges.where(F.col("prev_max").isNull()).select(
+        F.lit(start).cast("bigint").alias("first_id"), (F.col("min_id") - 1).alias("last_id")
     )
-    leading = ids_in_range(users, start, finish).agg(F.min("id").alias("min_id")).select(
-        F.lit(start).cast("bigint").alias("first_id"),
-        (F.coalesce("min_id", F.lit(finish + 1)) - 1).cast("bigint").alias("last_id"),
+    nothing = edges.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(
+        F.lit(start).cast("bigint").alias("first_id"), F.lit(finish).cast("bigint").alias("last_id")
     )
-    runs = inner.unionByName(tails).unionByName(leading).where(F.col("first_id") <= F.col("last_id"))
+    runs = inner.unionByName(across).unionByName(leading).unionByName(nothing).where(F.col("first_id") <= F.col("last_id"))
     return runs.select("first_id", "last_id", (F.col("last_id") - F.col("first_id") + 1).alias("length"))
 
 
@@ -168,17 +169,24 @@ def shard_inventory(shards: DataFrame) -> DataFrame:
 
 
 def duplicate_account_ids(shards: DataFrame) -> DataFrame:
-    """Ids stored more than once: row count, distinct versions and distinct shards."""
-    version = F.struct(*[F.col(c) for c in ACCOUNT_COLUMNS])
-    return (
-        shards.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count_distinct(version).cast("bigint").alias("variants"),
-            F.count_distinct("shard").cast("bigint").alias("shards"),
-        )
+    """Ids stored more than once: row count, distinct versions and distinct shards.
+
+    Versions are counted by grouping on ``(id, row)`` and shards by grouping
+    on ``(id, shard)``; each first shuffle is keyed by more than the id, so
+    an id stored millions of times still spreads over many tasks, and exact
+    copies collapse before they move. The two per-id results share their
+    partitioning by id and join without another shuffle.
+    """
+    version = F.struct(*[F.col(c) for c in ACCOUNT_COLUMNS]).alias("version")
+    versions = (
+        shards.groupBy("id", version)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("id")
+        .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("variants"))
         .where(F.col("rows") > 1)
     )
+    spread = shards.groupBy("id").agg(F.count_distinct("shard").cast("bigint").alias("shards"))
+    return versions.join(spread, "id").select("id", "rows", "variants", "shards")
 
 
 def conflicting_account_types(users: DataFrame, as_of: int) -> DataFrame:
