@@ -17,6 +17,9 @@ from rollcall.sources.sinks import run_millis
 SNAPSHOT_COLUMNS = [*ACCOUNT_COLUMNS, "shard"]
 BLOCK = "id_block"
 BLOCK_WIDTH = 1 << 20
+# Marker file of a snapshot written by ``write_snapshot``; merges replace
+# blocks only in such folders.
+SNAPSHOT_MARKER = "_ROLLCALL_SNAPSHOT"
 
 
 def latest_rows(shards: DataFrame) -> DataFrame:
@@ -41,7 +44,10 @@ def _blocked(df: DataFrame, width: int) -> DataFrame:
 
 def write_snapshot(snapshot: DataFrame, path: str, width: int = BLOCK_WIDTH) -> str:
     """Store a snapshot partitioned by id block; fails if ``path`` exists."""
+    from rollcall.sources import fs
+
     _blocked(snapshot, width).repartition(BLOCK).write.mode("errorifexists").partitionBy(BLOCK).parquet(path)
+    fs.touch(snapshot.sparkSession, f"{path.rstrip('/')}/{SNAPSHOT_MARKER}")
     return path
 
 
@@ -55,8 +61,13 @@ def merge_shard(spark: SparkSession, path: str, newer: DataFrame, work: str, wid
     Only the id blocks the shard touches are read, merged and replaced (dynamic
     partition overwrite); rows of other ids stay as they are. The merged
     blocks are written to ``work`` first, so the snapshot is never read and
-    overwritten by the same job.
+    overwritten by the same job. Only snapshots made by ``write_snapshot``
+    (which carry its marker file) are merged into.
     """
+    from rollcall.sources import fs
+
+    if not fs.exists(spark, f"{path.rstrip('/')}/{SNAPSHOT_MARKER}"):
+        raise ValueError(f"{path} is not a snapshot written by write_snapshot")
     incoming = _blocked(newer.select(*SNAPSHOT_COLUMNS), width)
     touched = incoming.select(BLOCK).distinct()
     current = spark.read.parquet(path).join(touched, BLOCK, "left_semi")

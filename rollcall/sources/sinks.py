@@ -26,6 +26,26 @@ def shard_name(first: int, last: int, millis: int) -> str:
     return f"data_{first}_{last}_{millis}"
 
 
+# Marker file a staging area carries when this library created it; only such
+# folders are ever removed.
+STAGING_MARKER = "_ROLLCALL_STAGING"
+
+
+def open_staging(spark: SparkSession, path: str) -> str:
+    """Create (or reopen) a staging folder owned by the library."""
+    if not fs.exists(spark, path):
+        fs.mkdirs(spark, path)
+        fs.touch(spark, f"{path.rstrip('/')}/{STAGING_MARKER}")
+    return path
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder, but only one created by ``open_staging``."""
+    if not fs.exists(spark, f"{path.rstrip('/')}/{STAGING_MARKER}"):
+        raise ValueError(f"{path} is not a staging folder made by this library; it is left in place")
+    fs.delete(spark, path)
+
+
 def write_table(df: DataFrame, path: str, max_files: int = 32) -> str:
     """Write Parquet in at most ``max_files`` files; fails if ``path`` exists.
 
@@ -39,8 +59,8 @@ def write_table(df: DataFrame, path: str, max_files: int = 32) -> str:
 def compact_batches(spark: SparkSession, batch_paths: list[str], out: str, staging: str | None = None, files: int = 1) -> DataFrame:
     """Merge saved batch folders into one shard at ``out``, then drop the staging area.
 
-    ``staging`` (the folder the batches were written to by this run) is
-    deleted only after the merged shard is written; if the write fails, the
+    ``staging`` (a folder made by ``open_staging`` that holds the batches) is
+    removed only after the merged shard is written; if the write fails, the
     batches stay where they are and a rerun can start again from them.
     """
     if not batch_paths:
@@ -48,7 +68,7 @@ def compact_batches(spark: SparkSession, batch_paths: list[str], out: str, stagi
     merged = spark.read.parquet(*batch_paths).select(*ACCOUNT_COLUMNS)
     write_table(merged, out, files)
     if staging is not None:
-        fs.delete(spark, staging)
+        remove_staging(spark, staging)
     return spark.read.parquet(out)
 
 

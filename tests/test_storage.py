@@ -66,3 +66,17 @@ def test_preview_is_the_first_ten_extended_rows(spark, sf001):
     assert keys == sorted(keys)
     smallest = spark.read.parquet(f"{sf001}/account_shards.parquet").agg(F.min("id")).first()[0]
     assert rows[0].id == smallest
+
+
+def test_staging_is_removed_only_when_the_library_made_it(spark, scratch):
+    from rollcall.sources.sinks import open_staging, remove_staging
+
+    other = f"{scratch}/plain"
+    write_table(spark.createDataFrame([(1,)], "id bigint"), f"{other}/data_batch_1_1_1", 1)
+    with pytest.raises(ValueError):
+        remove_staging(spark, other)
+    assert fs.exists(spark, other)
+    staging = open_staging(spark, f"{scratch}/staging")
+    write_table(spark.createDataFrame([(1,)], "id bigint"), f"{staging}/data_batch_1_1_1", 1)
+    remove_staging(spark, staging)
+    assert not fs.exists(spark, staging)
