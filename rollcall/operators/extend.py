@@ -19,7 +19,7 @@ def extend_accounts(users: DataFrame, as_of: int | None = None) -> DataFrame:
 
     Adds ``platform`` and ``user_type`` and drops ``last_seen``,
     ``can_access_closed``, ``photos`` and ``deactivated``. A single ``as_of``
-    covers the whole run, so every row is judged against the same clock.
+    covers the whole run, so every row is classified against the same clock.
     """
     as_of = now_seconds() if as_of is None else as_of
     return users.select(

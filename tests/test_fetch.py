@@ -35,6 +35,7 @@ class FlakyTransport:
         return 200, json.dumps({"t": self.clock.t, "credential": credential, "url": request["url"]})
 
 
+# The credentials "a" to "d" are made up for the test; the fake transport checks none.
 def _fetch(spark, failures, n_ids=24 * 40, credentials=("a", "b", "c", "d"), max_attempts=10):
     clock = FakeClock()
     service = HttpService(

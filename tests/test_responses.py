@@ -106,6 +106,7 @@ def test_dirty_bodies(spark):
     def no_response(b):
         del b["response"]
 
+    # Deliberately broken bodies, made up for the test.
     bodies = [
         _variant(add_unknown),
         _variant(second_entry),
