@@ -12,6 +12,7 @@ An account row is, first match wins:
 
 from __future__ import annotations
 
+import functools
 import time
 from fractions import Fraction
 
@@ -103,6 +104,29 @@ def user_type(
     share: str | float | Fraction = BURST_SHARE,
 ) -> Column:
     """The account type code; never NULL and independent of photo order."""
+    as_of = now_seconds() if as_of is None else as_of
+    if all(isinstance(c, str) for c in (deactivated, photos, last_seen)):
+        return _named_user_type(deactivated, photos, last_seen, int(as_of), int(days), int(min_photos), int(window), str(Fraction(str(share))))
+    return _user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, share)
+
+
+@functools.lru_cache(maxsize=64)
+def _named_user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, share) -> Column:
+    # Built once per parameter set: the expression tree takes hundreds of
+    # calls into the JVM to assemble, and jobs classify with the same as_of.
+    return _user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, Fraction(share))
+
+
+def _user_type(
+    deactivated: str | Column = "deactivated",
+    photos: str | Column = "photos",
+    last_seen: str | Column = "last_seen",
+    as_of: int | None = None,
+    days: int = INACTIVE_DAYS,
+    min_photos: int = BURST_MIN_PHOTOS,
+    window: int = BURST_WINDOW,
+    share: str | float | Fraction = BURST_SHARE,
+) -> Column:
     d = _col(deactivated)
     return (
         F.when(d == F.lit("deleted"), F.lit(DELETED))

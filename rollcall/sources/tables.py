@@ -20,12 +20,42 @@ PLATFORM_LABELS = "platform_labels"
 TYPE_LABELS = "type_labels"
 
 
+def _schemas() -> dict[str, str]:
+    from rollcall.schemas import GEO, LAST_SEEN, USERS_DDL
+
+    return {
+        ACCOUNT_SHARDS: f"{USERS_DDL}, shard string",
+        SERVICE_PROFILES: (
+            f"id bigint, city {GEO}, country {GEO}, first_name string, last_name string, last_seen {LAST_SEEN}, "
+            "can_access_closed boolean, is_closed boolean, deactivated string, has_photo_list boolean"
+        ),
+        SERVICE_PHOTOS: "photo_id bigint, owner_id bigint, album_id string, date bigint",
+        API_RESPONSES: (
+            "request_no bigint, batch_no bigint, user_ids array<bigint>, status int, attempts int, "
+            "fetched_at timestamp, body string"
+        ),
+        ID_LIST_LINES: "source_file string, line_no bigint, line string",
+        CITY_LABELS: "city_id int, title string",
+        PLATFORM_LABELS: "platform int, platform_name string",
+        TYPE_LABELS: "user_type int, type string",
+    }
+
+
+# Declared schema of every table of a table folder. Reading under it skips
+# schema inference from file footers and fixes the column types (32-bit ids
+# and times in older files widen to bigint).
+TABLE_SCHEMAS = _schemas()
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A table of the folder, under its declared schema when it has one."""
+    ddl = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def account_shards(spark: SparkSession, root: str) -> DataFrame:
