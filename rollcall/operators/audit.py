@@ -54,6 +54,21 @@ def coverage_counts(users: DataFrame, start: int, finish: int) -> DataFrame:
     return present.select((F.lit(size).cast("bigint") - F.col("present")).alias("missing"), "present")
 
 
+def coverage_of_stored_range(users: DataFrame) -> DataFrame:
+    """``coverage_counts`` over ``1 .. largest stored id`` in one aggregation.
+
+    Every stored id >= 1 lies in that range, so the distinct count and the
+    range's end come from the same pass.
+    """
+    ids = F.col("id").cast("bigint")
+    counted = users.agg(
+        F.count_distinct(F.when(ids >= 1, ids)).cast("bigint").alias("present"), F.max(ids).alias("largest")
+    )
+    return counted.select(
+        (F.greatest(F.coalesce("largest", F.lit(0)), F.lit(0)) - F.col("present")).cast("bigint").alias("missing"), "present"
+    )
+
+
 def batch_bounds(spark, start: int, finish: int, batch_size: int) -> DataFrame:
     """``(batch_no, lo, hi)`` of the fixed-size batches covering the range."""
     n = max(0, math.ceil((finish - start + 1) / batch_size))

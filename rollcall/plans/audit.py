@@ -30,9 +30,7 @@ def crawl_range(users: DataFrame) -> tuple[int, int]:
 
 def coverage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored and missing ids of the crawl range."""
-    users = account_shards(spark, root)
-    start, finish = crawl_range(users)
-    return A.coverage_counts(users, start, finish)
+    return A.coverage_of_stored_range(account_shards(spark, root))
 
 
 def coverage_by_batch(spark: SparkSession, root: str, batch_size: int = Q.IDS_PER_BATCH) -> DataFrame:

@@ -99,3 +99,9 @@ def test_positions_use_many_buckets(spark, monkeypatch):
         want[i * 3] = running
         running += i % 4 + 1
     assert got == want
+
+
+def test_one_pass_coverage_agrees_with_range_form(spark, odd):
+    users = spark.read.parquet(f"{odd}/account_shards.parquet")
+    hi = A.largest_id(users)
+    assert A.coverage_of_stored_range(users).collect() == A.coverage_counts(users, 1, hi).collect()
