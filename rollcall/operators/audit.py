@@ -137,9 +137,14 @@ def missing_id_ranges(users: DataFrame, start: int, finish: int) -> DataFrame:
 
 
 def expand_ranges(ranges: DataFrame, first: str = "first_id", last: str = "last_id") -> DataFrame:
-    """One row per id of each inclusive range, in chunks of bounded size."""
+    """One row per id of each inclusive range.
+
+    Ranges are first cut into chunks of ``EXPAND_CHUNK`` ids and the chunks
+    are spread over the tasks, so one very long gap is expanded by many
+    tasks instead of one.
+    """
     chunk = F.explode(F.sequence(F.col(first), F.col(last), F.lit(EXPAND_CHUNK).cast("bigint"))).alias("chunk")
-    chunks = ranges.select(chunk, F.col(last).alias("_last"))
+    chunks = ranges.select(chunk, F.col(last).alias("_last")).repartition("chunk")
     ids = F.sequence(F.col("chunk"), F.least(F.col("chunk") + F.lit(EXPAND_CHUNK - 1), F.col("_last")))
     return chunks.select(F.explode(ids).alias("id"))
 

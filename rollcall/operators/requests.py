@@ -20,6 +20,7 @@ IDS_PER_BATCH = 100_008
 API_ENDPOINT = "https://api.example.test/method/execute.getUsersData"
 API_VERSION = "5.199"
 REQUEST_FIELDS = "last_seen,city,country"
+REQUEST_CHUNK = 4096
 
 
 def id_range(spark: SparkSession, start: int, count: int) -> DataFrame:
@@ -110,9 +111,14 @@ def group_runs(runs: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
     placed = with_offsets(runs, order_by="first_id", weight="length", out="pos")
     first_req = F.expr(f"pos div {size}")
     last_req = F.expr(f"(pos + length - 1) div {size}")
-    pieces = placed.select(
-        "first_id", "length", "step", "pos", F.explode(F.sequence(first_req, last_req)).alias("request_no")
-    )
+    # A run spanning many requests (one id listed very often, a long gap) is
+    # cut into chunks of requests spread over the tasks before expansion.
+    chunked = placed.select(
+        "first_id", "length", "step", "pos", last_req.alias("_last"),
+        F.explode(F.sequence(first_req, last_req, F.lit(REQUEST_CHUNK).cast("bigint"))).alias("_chunk"),
+    ).repartition("_chunk")
+    requests_in_chunk = F.sequence(F.col("_chunk"), F.least(F.col("_chunk") + F.lit(REQUEST_CHUNK - 1), F.col("_last")))
+    pieces = chunked.select("first_id", "length", "step", "pos", F.explode(requests_in_chunk).alias("request_no"))
     lo = F.greatest(F.col("request_no") * size, F.col("pos"))
     hi = F.least((F.col("request_no") + 1) * size, F.col("pos") + F.col("length"))
     start_id = F.col("first_id") + (lo - F.col("pos")) * F.col("step")

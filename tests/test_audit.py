@@ -105,3 +105,15 @@ def test_one_pass_coverage_agrees_with_range_form(spark, odd):
     users = spark.read.parquet(f"{odd}/account_shards.parquet")
     hi = A.largest_id(users)
     assert A.coverage_of_stored_range(users).collect() == A.coverage_counts(users, 1, hi).collect()
+
+
+def test_hot_id_and_long_runs_split_into_requests(spark, monkeypatch):
+    monkeypatch.setattr(Q, "REQUEST_CHUNK", 3)
+    ids = [7] * 500 + [1, 2, 3] + [9] * 30
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    rows = Q.group_id_list(df).orderBy("request_no").collect()
+    assert [i for r in rows for i in r.ids] == sorted(ids)
+    assert [r.request_no for r in rows] == list(range(len(rows)))
+    ranges = spark.createDataFrame([(10, 200)], "first_id bigint, length bigint")
+    got = Q.group_missing_ranges(ranges).orderBy("request_no").collect()
+    assert [i for r in got for i in r.ids] == list(range(10, 210))
