@@ -20,7 +20,7 @@ from rollcall.operators.reports import photo_year
 from rollcall.plans import SNAPSHOT_AS_OF
 from rollcall.session import scratch_path
 from rollcall.sources import labels
-from rollcall.sources.tables import ACCOUNT_SHARDS, API_RESPONSES, table_path
+from rollcall.sources.tables import ACCOUNT_SHARDS, API_RESPONSES, read_table, table_path
 
 
 def table_files(root: str, name: str) -> str:
@@ -80,14 +80,16 @@ def _work(spark: SparkSession, work: str | None, purpose: str) -> str:
 
 
 def _account_schema(spark: SparkSession, root: str):
-    return spark.read.parquet(table_path(root, ACCOUNT_SHARDS)).schema
+    return read_table(spark, root, ACCOUNT_SHARDS).schema
 
 
-def stream_type_distribution(spark: SparkSession, root: str, work: str | None = None, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
+def stream_type_distribution(
+    spark: SparkSession, root: str, work: str | None = None, as_of: int = SNAPSHOT_AS_OF, max_files: int | None = None
+) -> DataFrame:
     """Accounts per type, kept current as stored rows stream in."""
     work = _work(spark, work, "stream-types")
     types = labels.types(spark, root)
-    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root))
+    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root), max_files)
     result = f"{work}/result"
 
     def shape(df: DataFrame) -> DataFrame:
@@ -97,10 +99,10 @@ def stream_type_distribution(spark: SparkSession, root: str, work: str | None =
     return spark.read.parquet(result)
 
 
-def stream_coverage_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_coverage_counts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stored and missing ids of ``1 .. largest id seen``, kept current."""
     work = _work(spark, work, "stream-coverage")
-    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root))
+    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root), max_files)
     result = f"{work}/result"
 
     def shape(df: DataFrame) -> DataFrame:
@@ -110,16 +112,16 @@ def stream_coverage_counts(spark: SparkSession, root: str, work: str | None = No
     return spark.read.parquet(result)
 
 
-def stream_photos_per_year(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_photos_per_year(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
     """Photo uploads per 365-day year, kept current."""
     work = _work(spark, work, "stream-photos")
-    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root))
+    rows = read_stream(spark, table_files(root, ACCOUNT_SHARDS), _account_schema(spark, root), max_files)
     result = f"{work}/result"
     run(photos_per_year_stream(rows), "complete", overwrite_sink(result), f"{work}/checkpoint")
     return spark.read.parquet(result).orderBy("year")
 
 
-def stream_ingest_responses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
     """Decode responses as they arrive; append good users to a shard table.
 
     Every micro-batch writes its good rows to ``shard/epoch={n}`` and its
@@ -128,8 +130,8 @@ def stream_ingest_responses(spark: SparkSession, root: str, work: str | None = N
     responses are processed like any other.
     """
     work = _work(spark, work, "stream-ingest")
-    schema = spark.read.parquet(table_path(root, API_RESPONSES)).schema
-    raw = read_stream(spark, table_files(root, API_RESPONSES), schema)
+    schema = read_table(spark, root, API_RESPONSES).schema
+    raw = read_stream(spark, table_files(root, API_RESPONSES), schema, max_files)
     shard, rejected = f"{work}/shard", f"{work}/rejected"
 
     def sink(df: DataFrame, epoch: int) -> None:

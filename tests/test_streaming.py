@@ -58,3 +58,13 @@ def test_photo_counts_resume_without_double_counting(spark, sf001, scratch):
         spark.read.parquet(f"{staged}/part{p}").write.mode("append").parquet(table)
         got = J.stream_photos_per_year(spark, f"{scratch}/root", work=work)
     _same(got, R.photos_per_year(spark, sf001))
+
+
+def test_small_micro_batches_give_the_same_counts(spark, sf001, scratch):
+    staged = f"{scratch}/staged"
+    _split_table(spark, sf001, staged, "account_shards", 4)
+    table = f"{scratch}/root/account_shards.parquet"
+    for p in range(4):
+        spark.read.parquet(f"{staged}/part{p}").write.mode("append").parquet(table)
+    got = J.stream_coverage_counts(spark, f"{scratch}/root", work=f"{scratch}/w", max_files=1)
+    _same(got, A.coverage_counts(spark, sf001))
