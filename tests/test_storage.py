@@ -80,3 +80,19 @@ def test_staging_is_removed_only_when_the_library_made_it(spark, scratch):
     write_table(spark.createDataFrame([(1,)], "id bigint"), f"{staging}/data_batch_1_1_1", 1)
     remove_staging(spark, staging)
     assert not fs.exists(spark, staging)
+
+
+def test_failed_compaction_leaves_staging_intact(spark, sf001, scratch):
+    from rollcall.schemas import ACCOUNT_COLUMNS
+    from rollcall.sources.sinks import compact_batches, open_staging
+
+    staging = open_staging(spark, f"{scratch}/staging")
+    batch = write_table(spark.read.parquet(f"{sf001}/account_shards.parquet").select(*ACCOUNT_COLUMNS), f"{staging}/data_batch_1_9_1", 1)
+    taken = write_table(spark.createDataFrame([(1,)], "id bigint"), f"{scratch}/taken", 1)
+    with pytest.raises(Exception):
+        compact_batches(spark, [batch], taken, staging=staging)
+    assert fs.exists(spark, batch)
+    merged = compact_batches(spark, [batch], f"{scratch}/merged", staging=staging)
+    assert merged.count() == spark.read.parquet(f"{sf001}/account_shards.parquet").count()
+    assert fs.count_files(spark, f"{scratch}/merged", ".parquet") == 1
+    assert not fs.exists(spark, staging)
