@@ -71,13 +71,15 @@ def assign_slots(requests: DataFrame, credentials: int, batch_size: int = IDS_PE
     """
     per_batch = requests_per_batch(batch_size, size)
     k = int(credentials)
+    # One row per batch (a batch holds ``per_batch`` requests), so the table is
+    # small by construction and is broadcast.
     counts = requests.groupBy(F.expr(f"request_no div {per_batch}").alias("batch_no")).agg(
         F.min("request_no").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     slot = F.expr(f"((request_no - _first + 1) * {k} - 1) div _n").cast("int")
     return (
         requests.withColumn("batch_no", F.expr(f"request_no div {per_batch}"))
-        .join(counts, "batch_no")
+        .join(F.broadcast(counts), "batch_no")
         .select(*requests.columns, "batch_no", slot.alias("slot"))
     )
 
@@ -87,16 +89,20 @@ def place_slots(assigned: DataFrame, credentials: int) -> DataFrame:
     return assigned.repartitionById(int(credentials), F.col("slot"))
 
 
+def request_url(endpoint: str = API_ENDPOINT, version: str = API_VERSION, fields: str = REQUEST_FIELDS):
+    """``endpoint?v=…&user_ids=1,2,…&fields=…`` of a request's ``ids``."""
+    ids = F.array_join(F.transform("ids", lambda i: i.cast("string")), ",")
+    return F.concat(F.lit(f"{endpoint}?v={version}&user_ids="), ids, F.lit(f"&fields={fields}"))
+
+
 def request_urls(
     requests: DataFrame,
     endpoint: str = API_ENDPOINT,
     version: str = API_VERSION,
     fields: str = REQUEST_FIELDS,
 ) -> DataFrame:
-    """``endpoint?v=…&user_ids=1,2,…&fields=…`` for every request."""
-    ids = F.array_join(F.transform("ids", lambda i: i.cast("string")), ",")
-    url = F.concat(F.lit(f"{endpoint}?v={version}&user_ids="), ids, F.lit(f"&fields={fields}"))
-    return requests.select("request_no", url.alias("url"))
+    """The URL of every request."""
+    return requests.select("request_no", request_url(endpoint, version, fields).alias("url"))
 
 
 def group_runs(runs: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
