@@ -23,8 +23,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "root"] and "DataFrame" in str(sig.return_annotation):
                 found[name] = fn
     return found
 

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import audit as A
 from rollcall.plans import reports as R
-from rollcall.plans import responses as RP
 from rollcall.streaming import jobs as J
 from tests.oracle import spark_rows
 
