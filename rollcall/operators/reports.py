@@ -230,3 +230,50 @@ def recent_visitors_by_type_of_rows(
         "id", (F.col("last_seen.time") >= F.lit(cutoff)).alias("recent"), user_type(as_of=as_of).alias("user_type")
     )
     return recent_types(signals, types)
+
+
+def type_changes(users: DataFrame, types: DataFrame, as_of: int) -> DataFrame:
+    """How account types changed between the earliest and the latest crawl run.
+
+    For every id stored by at least two runs (shards with different stamps):
+    its type in the earliest run and in the latest one, counted as
+    ``(from_type, to_type, amount)``. When one run stored differing rows of
+    an id, the earliest run counts its lowest type and the latest run its
+    highest. Both ends come from ``min``/``max`` over ``(stamp, type)``
+    structs, which merge partially before the shuffle, so an id stored many
+    times never gathers its rows in one task.
+    """
+    from rollcall.functions.classify import user_type
+    from rollcall.operators.audit import shard_stamp
+
+    rows = users.select(
+        "id", F.struct(shard_stamp(F.col("shard")).alias("stamp"), user_type(as_of=as_of).alias("t")).alias("run")
+    )
+    ends = rows.groupBy("id").agg(F.min("run").alias("first"), F.max("run").alias("last"))
+    moved = ends.where(F.col("first.stamp") < F.col("last.stamp")).select(
+        F.col("first.t").alias("from_code"), F.col("last.t").alias("to_code")
+    )
+    per_pair = moved.groupBy("from_code", "to_code").agg(F.count(F.lit(1)).cast("bigint").alias("amount"))
+    names = lookup(types)
+    return (
+        per_pair.join(names.select(F.col("user_type").alias("from_code"), F.col("type").alias("from_type")), "from_code")
+        .join(names.select(F.col("user_type").alias("to_code"), F.col("type").alias("to_type")), "to_code")
+        .groupBy("from_type", "to_type")
+        .agg(F.sum("amount").cast("bigint").alias("amount"))
+    )
+
+
+MONTH_SECONDS = 30 * DAY
+
+
+def last_seen_age(users: DataFrame, as_of: int) -> DataFrame:
+    """Accounts per 30-day bucket of time since last seen, as of ``as_of``.
+
+    ``months_since_seen`` is ``(as_of - last_seen.time) div 2592000``, with
+    times after ``as_of`` in bucket 0 and never-seen accounts in the NULL
+    bucket; ``amount`` counts distinct ids, an id counting in every bucket
+    its rows fall in.
+    """
+    age = F.greatest(F.lit(int(as_of)) - F.col("last_seen.time"), F.lit(0))
+    months = F.floor(age / F.lit(MONTH_SECONDS)).cast("bigint")
+    return users.groupBy(months.alias("months_since_seen")).agg(_amount()).orderBy(F.asc_nulls_last("months_since_seen"))

@@ -95,3 +95,13 @@ def recent_visitors(spark: SparkSession, root: str) -> DataFrame:
 def recent_visitors_by_type(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
     """Recent visitors split by account type."""
     return R.recent_visitors_by_type_of_rows(account_shards(spark, root), as_of, labels.types(spark, root))
+
+
+def type_changes(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
+    """Ids per (type in the earliest run, type in the latest run), for ids stored by several runs."""
+    return R.type_changes(account_shards(spark, root), labels.types(spark, root), as_of)
+
+
+def last_seen_age(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
+    """Accounts per 30-day bucket of time since last seen."""
+    return R.last_seen_age(account_shards(spark, root), as_of)

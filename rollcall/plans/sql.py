@@ -218,3 +218,17 @@ COMPACT_BATCHES = f"{STORED_ROWS} WHERE shard NOT LIKE 'data\\_0\\_0\\_%' ESCAPE
 
 WRITE_ID_LIST = """SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS line_no, CAST(id AS VARCHAR) AS line
 FROM (SELECT DISTINCT id FROM account_shards)"""
+
+TYPE_CHANGES = f"""WITH t AS (
+  SELECT id, CAST(regexp_extract(shard, '_([0-9]+)/?$', 1) AS BIGINT) AS stamp, CAST({USER_TYPE} AS INTEGER) AS user_type
+  FROM account_shards),
+p AS (SELECT id, min(stamp) AS s0, max(stamp) AS s1 FROM t GROUP BY id HAVING min(stamp) < max(stamp)),
+f AS (SELECT t.id, min(t.user_type) AS ft FROM t JOIN p ON t.id = p.id AND t.stamp = p.s0 GROUP BY t.id),
+l AS (SELECT t.id, max(t.user_type) AS lt FROM t JOIN p ON t.id = p.id AND t.stamp = p.s1 GROUP BY t.id)
+SELECT a.type AS from_type, b.type AS to_type, CAST(count(*) AS BIGINT) AS amount
+FROM f JOIN l USING (id) JOIN type_labels a ON a.user_type = f.ft JOIN type_labels b ON b.user_type = l.lt
+GROUP BY 1, 2"""
+
+LAST_SEEN_AGE = """SELECT CAST(floor(greatest(1702598400 - struct_extract(last_seen, 'time'), 0) / 2592000) AS BIGINT) AS months_since_seen,
+  CAST(count(DISTINCT id) AS BIGINT) AS amount
+FROM account_shards GROUP BY 1 ORDER BY 1 NULLS LAST"""

@@ -18,6 +18,8 @@ CASES = [
     ("accounts_without_photos", S.ACCOUNTS_WITHOUT_PHOTOS, False),
     ("recent_visitors", S.RECENT_VISITORS, False),
     ("recent_visitors_by_type", S.RECENT_VISITORS_BY_TYPE, False),
+    ("type_changes", S.TYPE_CHANGES, False),
+    ("last_seen_age", S.LAST_SEEN_AGE, True),
 ]
 
 
