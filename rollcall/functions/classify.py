@@ -106,14 +106,18 @@ def user_type(
     """The account type code; never NULL and independent of photo order."""
     as_of = now_seconds() if as_of is None else as_of
     if all(isinstance(c, str) for c in (deactivated, photos, last_seen)):
-        return _named_user_type(deactivated, photos, last_seen, int(as_of), int(days), int(min_photos), int(window), str(Fraction(str(share))))
+        from pyspark import SparkContext
+
+        jvm = id(SparkContext._gateway)
+        params = (int(as_of), int(days), int(min_photos), int(window), str(Fraction(str(share))))
+        return _named_user_type(jvm, deactivated, photos, last_seen, *params)
     return _user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, share)
 
 
 @functools.lru_cache(maxsize=64)
-def _named_user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, share) -> Column:
-    # Built once per parameter set: the expression tree takes hundreds of
-    # calls into the JVM to assemble, and jobs classify with the same as_of.
+def _named_user_type(jvm, deactivated, photos, last_seen, as_of, days, min_photos, window, share) -> Column:
+    # Built once per JVM and parameter set: the expression tree takes hundreds
+    # of calls into the JVM to assemble, and jobs classify with the same as_of.
     return _user_type(deactivated, photos, last_seen, as_of, days, min_photos, window, Fraction(share))
 
 

@@ -117,3 +117,32 @@ def test_hot_id_and_long_runs_split_into_requests(spark, monkeypatch):
     ranges = spark.createDataFrame([(10, 200)], "first_id bigint, length bigint")
     got = Q.group_missing_ranges(ranges).orderBy("request_no").collect()
     assert [i for r in got for i in r.ids] == list(range(10, 210))
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    stored=st.lists(st.integers(-5, 80), max_size=60),
+    start=st.integers(1, 10),
+    span=st.integers(0, 60),
+    width=st.integers(1, 9),
+)
+def test_gaps_partition_the_range(spark, stored, start, span, width):
+    finish = start + span
+    old = (A.MIN_BUCKET_WIDTH, A.MAX_BUCKETS)
+    A.MIN_BUCKET_WIDTH, A.MAX_BUCKETS = width, 10_000
+    try:
+        users = spark.createDataFrame([(i,) for i in stored] or [(10**9,)], "id bigint")
+        runs = sorted((r.first_id, r.last_id, r.length) for r in A.missing_id_ranges(users, start, finish).collect())
+        counts = A.coverage_counts(users, start, finish).first()
+    finally:
+        A.MIN_BUCKET_WIDTH, A.MAX_BUCKETS = old
+    want = [i for i in range(start, finish + 1) if i not in set(stored)]
+    got = [i for f, l, n in runs for i in range(f, l + 1)]
+    assert got == want
+    assert all(n == l - f + 1 for f, l, n in runs)
+    assert all(b[0] > a[1] + 1 for a, b in zip(runs, runs[1:]))
+    assert counts.missing == len(want) and counts.missing + counts.present == finish - start + 1
