@@ -67,3 +67,18 @@ def test_small_micro_batches_give_the_same_counts(spark, sf001, scratch):
         spark.read.parquet(f"{staged}/part{p}").write.mode("append").parquet(table)
     got = J.stream_coverage_counts(spark, f"{scratch}/root", work=f"{scratch}/w", max_files=1)
     _same(got, A.coverage_counts(spark, sf001))
+
+
+def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf001, scratch):
+    from rollcall.operators import responses as RS
+
+    raw = spark.read.parquet(f"{sf001}/api_responses.parquet").withColumn("_part", F.col("request_no") % 2)
+    table = f"{scratch}/root/api_responses.parquet"
+    work = f"{scratch}/work"
+    for p in range(2):
+        raw.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(table)
+        got = J.stream_ingest_responses(spark, f"{scratch}/root", work=work)
+    good, _ = RS.split_responses(spark.read.parquet(f"{sf001}/api_responses.parquet"))
+    _same(got, RS.clean_users(good))
+    rejected = spark.read.parquet(f"{work}/rejected")
+    assert rejected.count() == RS.reject_responses(spark.read.parquet(f"{sf001}/api_responses.parquet")).count()
