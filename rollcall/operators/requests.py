@@ -64,24 +64,23 @@ def batch_directory(lo, hi, stamp: int):
 def assign_slots(requests: DataFrame, credentials: int, batch_size: int = IDS_PER_BATCH, size: int = IDS_PER_REQUEST) -> DataFrame:
     """Each request's ``batch_no`` and credential ``slot``.
 
-    A batch's ``n`` requests are cut into ``credentials`` contiguous slices: the
-    request at position ``j`` gets slot ``((j + 1) * k - 1) div n``. Request
-    numbers are consecutive, so ``j`` and ``n`` follow from the request number
-    and the batch's request count (a table of one row per batch).
+    A batch's ``n`` requests are cut into ``credentials`` contiguous slices:
+    the request at position ``j`` gets slot ``((j + 1) * k - 1) div n``.
+    Request numbers run consecutively from the batch's first request, as the
+    request builders here number them, so ``j`` and ``n`` are arithmetic on the
+    request number and the last request number (one scalar subquery); no
+    join or per-batch table is needed.
     """
     per_batch = requests_per_batch(batch_size, size)
     k = int(credentials)
-    # One row per batch (a batch holds ``per_batch`` requests), so the table is
-    # small by construction and is broadcast.
-    counts = requests.groupBy(F.expr(f"request_no div {per_batch}").alias("batch_no")).agg(
-        F.min("request_no").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    slot = F.expr(f"((request_no - _first + 1) * {k} - 1) div _n").cast("int")
-    return (
-        requests.withColumn("batch_no", F.expr(f"request_no div {per_batch}"))
-        .join(F.broadcast(counts), "batch_no")
-        .select(*requests.columns, "batch_no", slot.alias("slot"))
-    )
+    last = requests.select(F.max("request_no")).scalar()
+    batch_no = F.expr(f"request_no div {per_batch}")
+    first = batch_no * F.lit(per_batch)
+    n = F.least(F.lit(per_batch).cast("bigint"), last + F.lit(1) - first)
+    position = F.col("request_no") - first
+    slot = ((position + 1) * F.lit(k) - 1) / n
+    slot = F.floor(slot).cast("int")
+    return requests.select(*requests.columns, batch_no.alias("batch_no"), slot.alias("slot"))
 
 
 def place_slots(assigned: DataFrame, credentials: int) -> DataFrame:
