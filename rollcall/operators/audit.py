@@ -221,3 +221,20 @@ def conflicting_account_types(users: DataFrame, as_of: int) -> DataFrame:
 
 def log_coverage(missing: int, present: int) -> None:
     log.info("coverage: %d ids missing, %d present", missing, present)
+
+
+def stale_rows_by_shard(shards: DataFrame, days: int = 180) -> DataFrame:
+    """Per shard: rows already inactive when that run stored them.
+
+    A row is stale when its ``last_seen.time`` lies more than ``days`` days
+    before the run stamp of its shard (milliseconds in the name). ``rows``
+    counts the shard's rows, ``stale`` the stale ones and ``stale_ids`` their
+    distinct ids; rows never seen are not stale.
+    """
+    run_seconds = F.floor(shard_stamp(F.col("shard")) / F.lit(1000)).cast("bigint")
+    stale = F.coalesce(F.col("last_seen.time") < run_seconds - F.lit(int(days) * 86_400), F.lit(False))
+    return shards.groupBy("shard").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(F.when(stale, 1)).cast("bigint").alias("stale"),
+        F.count_distinct(F.when(stale, F.col("id"))).cast("bigint").alias("stale_ids"),
+    )

@@ -122,3 +122,8 @@ def last_platform(spark: SparkSession, root: str) -> DataFrame:
 def label_tables(spark: SparkSession, root: str) -> DataFrame:
     """Type, city and platform labels as one ``(kind, code, label)`` lookup."""
     return labels.label_tables(labels.types(spark, root), labels.cities(spark, root), labels.platforms(spark, root))
+
+
+def stale_rows_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard, rows whose account was already inactive when the run stored it."""
+    return A.stale_rows_by_shard(account_shards(spark, root))

@@ -232,3 +232,11 @@ GROUP BY 1, 2"""
 LAST_SEEN_AGE = """SELECT CAST(floor(greatest(1702598400 - struct_extract(last_seen, 'time'), 0) / 2592000) AS BIGINT) AS months_since_seen,
   CAST(count(DISTINCT id) AS BIGINT) AS amount
 FROM account_shards GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+STALE_ROWS_BY_SHARD = """SELECT shard, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE stale) AS BIGINT) AS stale,
+  CAST(count(DISTINCT CASE WHEN stale THEN id END) AS BIGINT) AS stale_ids
+FROM (SELECT shard, id, coalesce(struct_extract(last_seen, 'time')
+        < CAST(floor(CAST(regexp_extract(shard, '_([0-9]+)/?$', 1) AS BIGINT) / 1000) AS BIGINT) - 15552000, false) AS stale
+      FROM account_shards)
+GROUP BY shard"""

@@ -22,6 +22,7 @@ CASES = [
     ("inactive_flag", S.INACTIVE_FLAG, False),
     ("last_platform", S.LAST_PLATFORM, False),
     ("label_tables", S.LABEL_TABLES, False),
+    ("stale_rows_by_shard", S.STALE_ROWS_BY_SHARD, False),
 ]
 
 
