@@ -8,8 +8,6 @@ prefix sums of ``rollcall.operators.positions``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +54,6 @@ def plan_batches(requests: DataFrame, batch_size: int = IDS_PER_BATCH, size: int
     )
 
 
-def batch_directory(lo, hi, stamp: int):
-    """Directory name of a saved batch: ``data_batch_{lo}_{hi}_{millis}``."""
-    return F.format_string("data_batch_%d_%d_%d", lo, hi, F.lit(stamp))
-
-
 def assign_slots(requests: DataFrame, credentials: int, batch_size: int = IDS_PER_BATCH, size: int = IDS_PER_REQUEST) -> DataFrame:
     """Each request's ``batch_no`` and credential ``slot``.
 
@@ -147,7 +140,3 @@ def group_id_list(ids: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
 def group_missing_ranges(ranges: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
     """Requests of ``size`` ids straight from ``(first_id, length)`` gap runs."""
     return group_runs(ranges.select("first_id", "length", F.lit(1).cast("bigint").alias("step")), size)
-
-
-def ceil_div(a: int, b: int) -> int:
-    return math.ceil(a / b)

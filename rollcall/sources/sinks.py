@@ -23,9 +23,15 @@ def run_millis() -> int:
 
 
 def shard_name(first: int, last: int, millis: int) -> str:
+    """Folder name of a stored shard: ``data_{first}_{last}_{millis}``."""
     return f"data_{first}_{last}_{millis}"
 
 
+def batch_name(lo: int, hi: int, millis: int) -> str:
+    """Folder name of a saved batch of a crawl run: ``data_batch_{lo}_{hi}_{millis}``."""
+    return f"data_batch_{lo}_{hi}_{millis}"
+
+
 # Marker file a staging area carries when this library created it; only such
 # folders are ever removed.
 STAGING_MARKER = "_ROLLCALL_STAGING"
