@@ -14,11 +14,12 @@ declared type (unknown keys are ignored, absent or JSON-null optional fields
 are NULL). Anything else is rejected *whole*, with a reason, and never stops
 the job.
 
-Checks run on Spark's VARIANT type: each body is parsed once with
-``try_parse_json`` (invalid JSON gives NULL, not an error) and every field's
-JSON type is read with ``schema_of_variant``, so a string id or a boolean
-city is caught instead of being silently coerced. Good bodies are then cast to
-the typed envelope in one ``variant_get``.
+Each body is read twice, both times natively in the JVM: ``from_json``
+decodes it to the envelope type and flags syntax and type errors in a
+corrupt-record column, and ``try_parse_json`` parses it to a VARIANT, used
+for the strictness ``from_json`` lacks (it accepts any JSON value in a string
+field, and trailing text). Both values are bound once per row and every check
+reads them.
 """
 
 from __future__ import annotations
@@ -29,9 +30,6 @@ from pyspark.sql import functions as F
 from rollcall.functions.cleaning import clean_name, strip_title
 from rollcall.schemas import ACCOUNT_COLUMNS, ENVELOPE
 
-INTEGER = "BIGINT"
-
-
 def _get(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
@@ -46,29 +44,14 @@ def _missing(x: Column) -> Column:
 
 
 def _is_object(x: Column) -> Column:
-    return F.coalesce(_kind(x).startswith("OBJECT"), F.lit(False))
-
-
-def _is_array(x: Column) -> Column:
-    return F.coalesce(_kind(x).startswith("ARRAY"), F.lit(False))
-
-
-def _is_long(x: Column) -> Column:
-    return F.coalesce(_kind(x) == F.lit(INTEGER), F.lit(False))
-
-
-def _is_int(x: Column) -> Column:
-    return _is_long(x) & F.try_variant_get(x, "$", "int").isNotNull()
+    # A shallow cast; schema_of_variant would walk the whole object.
+    return F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
 
 
 def _is_string(x: Column) -> Column:
     return F.coalesce(_kind(x) == F.lit("STRING"), F.lit(False))
 
 
-def _is_boolean(x: Column) -> Column:
-    return F.coalesce(_kind(x) == F.lit("BOOLEAN"), F.lit(False))
-
-
 def _optional(x: Column, ok) -> Column:
     return _missing(x) | ok(x)
 
@@ -81,80 +64,105 @@ def _all(x: Column, check) -> Column:
     return F.coalesce(F.forall(_elements(x), check), F.lit(False))
 
 
-def _geo_ok(g: Column) -> Column:
-    return _is_object(g) & _optional(_get(g, "$.id"), _is_int) & _optional(_get(g, "$.title"), _is_string)
+# Decoding the body against the envelope type. Syntax errors and values of
+# the wrong JSON type (a string id, an object city, a fraction, an int out of
+# range) mark the row in ``_corrupt_record``; single quotes and NaN are not
+# JSON.
+CHECKED_ENVELOPE = ENVELOPE[:-1] + ",_corrupt_record:string>"
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
+# Fields declared as strings: the typed decoder turns any JSON value into text
+# there, so their JSON type is checked on the parsed VARIANT instead.
+USER_STRING_PATHS = ["$.first_name", "$.last_name", "$.deactivated", "$.city.title", "$.country.title"]
+ERROR_STRING_PATHS = ["$.method", "$.error_msg"]
 
-def _last_seen_ok(s: Column) -> Column:
-    return _is_object(s) & _is_long(_get(s, "$.time")) & _optional(_get(s, "$.platform"), _is_int)
 
+def _strings_ok(x: Column, paths: list[str]) -> Column:
+    checks = [_optional(_get(x, p), _is_string) for p in paths]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & c
+    return out
 
-def _int_array(x: Column) -> Column:
-    return _is_array(x) & _all(x, _is_long)
 
+def _has_null(values: Column) -> Column:
+    return F.coalesce(F.exists(values, lambda x: x.isNull()), F.lit(False))
 
-def _user_fields_ok(u: Column) -> Column:
-    return (
-        _optional(_get(u, "$.city"), _geo_ok)
-        & _optional(_get(u, "$.country"), _geo_ok)
-        & _optional(_get(u, "$.first_name"), _is_string)
-        & _optional(_get(u, "$.last_name"), _is_string)
-        & _optional(_get(u, "$.last_seen"), _last_seen_ok)
-        & _optional(_get(u, "$.can_access_closed"), _is_boolean)
-        & _optional(_get(u, "$.is_closed"), _is_boolean)
-        & _optional(_get(u, "$.photos"), _int_array)
-        & _optional(_get(u, "$.deactivated"), _is_string)
-    )
 
+def rejection_reason(status: Column, body: Column, e: Column, v: Column, strict: bool = False) -> Column:
+    """NULL for a good response, else a short text naming the first failure.
 
-def _photo_entry_ok(e: Column) -> Column:
-    return _is_object(e) & _is_long(_get(e, "$.user_id")) & _int_array(_get(e, "$.photos"))
-
-
-def _error_ok(e: Column) -> Column:
-    return (
-        _is_object(e)
-        & _is_string(_get(e, "$.method"))
-        & _is_int(_get(e, "$.error_code"))
-        & _is_string(_get(e, "$.error_msg"))
-    )
-
-
-def rejection_reason(status: Column, body: Column, strict: bool = False) -> Column:
-    """NULL for a good response, else a short text naming the first failure."""
-    v = F.try_parse_json(body)
-    response = _get(v, "$.response")
-    users = _get(v, "$.response.users")
-    photos = _get(v, "$.response.photos_dates")
-    errors = _get(v, "$.execute_errors")
+    ``e`` is the body decoded to the envelope type (with ``_corrupt_record``)
+    and ``v`` the body parsed to a VARIANT; both are computed once per row by
+    ``decode``.
+    """
+    users = e["response"]["users"]
+    photos = e["response"]["photos_dates"]
+    errors = e["execute_errors"]
     reason = (
         F.when(status.isNull() | (status != F.lit(200)), F.format_string("status %s", F.coalesce(status.cast("string"), F.lit("NULL"))))
         .when(body.isNull(), F.lit("no body"))
         .when(v.isNull(), F.lit("not valid JSON"))
-        .when(~_is_object(v), F.lit("not a JSON object"))
-        .when(~_is_object(response), F.lit("no response object"))
-        .when(~_is_array(users), F.lit("users is not an array"))
-        .when(~_is_array(photos), F.lit("photos_dates is not an array"))
-        .when(~_all(users, _is_object), F.lit("user is not an object"))
-        .when(~_all(users, lambda u: _is_long(_get(u, "$.id"))), F.lit("user without integer id"))
-        .when(~_all(users, _user_fields_ok), F.lit("user field of the wrong type"))
-        .when(~_all(photos, _photo_entry_ok), F.lit("bad photos_dates entry"))
+        .when(e.isNull() | ~_is_object(v), F.lit("not a JSON object"))
+        .when(~body.rlike(r"\}\s*$"), F.lit("text after the JSON object"))
+        .when(e["_corrupt_record"].isNotNull(), F.lit("field of the wrong type"))
+        .when(e["response"].isNull(), F.lit("no response object"))
+        .when(users.isNull(), F.lit("users is not an array"))
+        .when(photos.isNull(), F.lit("photos_dates is not an array"))
+        .when(_has_null(users), F.lit("user is not an object"))
+        .when(F.exists(users, lambda u: u["id"].isNull()), F.lit("user without integer id"))
+        .when(F.exists(users, lambda u: u["last_seen"].isNotNull() & u["last_seen"]["time"].isNull()), F.lit("last_seen without integer time"))
+        .when(F.exists(users, lambda u: _has_null(u["photos"])), F.lit("user field of the wrong type"))
+        .when(~_all(_get(v, "$.response.users"), lambda u: _strings_ok(u, USER_STRING_PATHS)), F.lit("user field of the wrong type"))
+        .when(
+            F.exists(photos, lambda p: p.isNull() | p["user_id"].isNull() | p["photos"].isNull() | _has_null(p["photos"])),
+            F.lit("bad photos_dates entry"),
+        )
     )
     if strict:
-        reason = reason.when(_missing(errors), F.lit("no execute_errors"))
-    reason = reason.when(~_optional(errors, lambda e: _is_array(e) & _all(e, _error_ok)), F.lit("bad execute_errors"))
-    return reason
+        reason = reason.when(errors.isNull(), F.lit("no execute_errors"))
+    bad_error = F.exists(
+        errors, lambda x: x.isNull() | x["method"].isNull() | x["error_code"].isNull() | x["error_msg"].isNull()
+    )
+    bad_error_text = errors.isNotNull() & ~_all(_get(v, "$.execute_errors"), lambda x: _strings_ok(x, ERROR_STRING_PATHS))
+    return reason.when(F.coalesce(bad_error, F.lit(False)) | bad_error_text, F.lit("bad execute_errors"))
+
+
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    The value is bound to a lambda variable (``transform`` over a one-element
+    array). Catalyst inlines a projected column into every place that reads
+    it, so a parse referenced by twenty checks would run twenty times; a
+    lambda variable is never inlined.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Every raw response with ``reason`` (NULL when good) and the typed ``envelope``.
 
-    ``envelope`` is set for good rows only.
+    The body is decoded once to the envelope type and parsed once to a
+    VARIANT (for the JSON types of string fields and for strict syntax); the
+    checks read those two values. ``envelope`` is meaningful for good rows only.
     """
-    reason = rejection_reason(F.col("status"), F.col("body"), strict)
-    return raw.withColumn("reason", reason).withColumn(
-        "envelope", F.when(F.col("reason").isNull(), F.variant_get(F.try_parse_json(F.col("body")), "$", ENVELOPE))
+
+    def checked(both: Column) -> Column:
+        e, v = both["e"], both["v"]
+        return F.struct(
+            rejection_reason(F.col("status"), F.col("body"), e, v, strict).alias("reason"),
+            F.struct(e["response"].alias("response"), e["execute_errors"].alias("execute_errors")).alias("envelope"),
+        )
+
+    both = F.struct(
+        F.from_json(F.col("body"), CHECKED_ENVELOPE, JSON_OPTIONS).alias("e"), F.try_parse_json(F.col("body")).alias("v")
     )
+    return raw.withColumn("_decoded", bind(both, checked)).select(*raw.columns, "_decoded.reason", "_decoded.envelope")
 
 
 def parse_responses(raw: DataFrame, strict: bool = False) -> DataFrame:

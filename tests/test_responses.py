@@ -172,3 +172,49 @@ def test_ingest_response_bodies_writes_shard(spark, sf001, scratch):
     good, _ = RS.split_responses(raw)
     assert shard.count() == RS.clean_users(good).count()
     assert len(glob.glob(f"{scratch}/rejected_*/*.parquet")) >= 1
+
+
+def test_lenient_cases_agree_with_model(spark):
+    def number_name(b):
+        b["response"]["users"][0]["first_name"] = 5
+
+    def null_photo(b):
+        b["response"]["photos_dates"][0]["photos"] = [1, None]
+
+    def null_user(b):
+        b["response"]["users"].append(None)
+
+    def number_title(b):
+        b["response"]["users"][0]["city"]["title"] = 7
+
+    def numeric_method(b):
+        b["execute_errors"][0]["method"] = 3
+
+    def null_error(b):
+        b["execute_errors"].append(None)
+
+    def big_id(b):
+        b["response"]["users"][0]["id"] = 2**63
+
+    def user_photos_with_null(b):
+        b["response"]["users"][0]["photos"] = [1, None]
+
+    # Deliberately broken bodies, made up for the test.
+    bodies = [
+        _variant(number_name),
+        _variant(null_photo),
+        _variant(null_user),
+        _variant(number_title),
+        _variant(numeric_method),
+        _variant(null_error),
+        _variant(big_id),
+        _variant(user_photos_with_null),
+        json.dumps(BODY) + " trailing",
+        json.dumps(BODY).replace('"', "'"),
+        json.dumps(BODY).replace("1600000000", "NaN"),
+        "null",
+        "[1]",
+    ]
+    ok, _ = _decode(spark, bodies)
+    want = {i for i, b in enumerate(bodies) if M.envelope(200, b) is not None}
+    assert ok == want == set()
