@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.cleaning import clean_name, strip_title
 from rollcall.schemas import ACCOUNT_COLUMNS, ENVELOPE
 
+
 def _get(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
