@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import responses as RS
 from rollcall.session import scratch_path
 from rollcall.sources.sinks import run_millis, write_table
-from rollcall.sources.tables import API_RESPONSES, read_table
+from rollcall.sources.tables import API_RESPONSES, read_table, spread
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, API_RESPONSES)
+    return spread(read_table(spark, root, API_RESPONSES))
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -68,3 +68,17 @@ def stored_accounts(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.schemas import ACCOUNT_COLUMNS
 
     return account_shards(spark, root).select(*ACCOUNT_COLUMNS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """A table spread over all cores when it reads as fewer partitions.
+
+    Decoding response bodies is CPU-bound. A small table stored in one
+    Parquet row group reads as a single task, so it is spread round-robin
+    first; a large table already reads as many partitions and is returned
+    unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
