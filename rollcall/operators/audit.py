@@ -15,11 +15,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.classify import user_type
+from rollcall.functions.classify import ACTIVE, BANNED, user_type
 from rollcall.schemas import ACCOUNT_COLUMNS
 
 log = logging.getLogger(__name__)
 
+# The account type codes the classifier produces.
+TYPE_CODES = list(range(ACTIVE, BANNED + 1))
+
 # Gap search works bucket by bucket; at most this many buckets, so the
 # per-bucket boundary table stays a small lookup.
 MAX_BUCKETS = 100_000
@@ -210,13 +213,19 @@ def duplicate_account_ids(shards: DataFrame) -> DataFrame:
 
 
 def conflicting_account_types(users: DataFrame, as_of: int) -> DataFrame:
-    """Ids whose stored rows classify into two or more types, with those types ascending."""
-    return (
-        users.select("id", user_type(as_of=as_of).alias("user_type"))
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set("user_type")).alias("types"))
-        .where(F.size("types") > 1)
-    )
+    """Ids whose stored rows classify into two or more types, with those types ascending.
+
+    Each id's types are gathered as a bit mask (``bit_or`` of ``1 << type``,
+    the five type codes being 0 to 4), a native aggregate that merges before
+    the shuffle; only ids with more than one bit set are expanded back into
+    their sorted list of codes.
+    """
+    typed = users.select("id", user_type(as_of=as_of).alias("user_type"))
+    masks = typed.groupBy("id").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("user_type"))).alias("mask"))
+    several = masks.where(F.col("mask").bitwiseAND(F.col("mask") - 1) != 0)
+    codes = F.array(*[F.lit(c) for c in TYPE_CODES])
+    present = F.filter(codes, lambda c: F.call_function("shiftright", F.col("mask"), c).bitwiseAND(F.lit(1)) == 1)
+    return several.select("id", present.alias("types"))
 
 
 def log_coverage(missing: int, present: int) -> None:
