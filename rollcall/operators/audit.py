@@ -247,3 +247,22 @@ def stale_rows_by_shard(shards: DataFrame, days: int = 180) -> DataFrame:
         F.count(F.when(stale, 1)).cast("bigint").alias("stale"),
         F.count_distinct(F.when(stale, F.col("id"))).cast("bigint").alias("stale_ids"),
     )
+
+
+def superseded_ids_by_shard(shards: DataFrame) -> DataFrame:
+    """Per shard: its distinct ids and how many of them a later run stored again.
+
+    A later run is a shard with a greater run stamp. Each id's distinct
+    ``(stamp, shard)`` runs are gathered in one shuffle by id (a set bounded
+    by the number of crawl runs, merged before the shuffle), then each run is
+    compared with the id's newest stamp. Shows which runs a consolidation
+    keeps only as history.
+    """
+    run = F.struct(shard_stamp(F.col("shard")).alias("stamp"), F.col("shard").alias("shard"))
+    per_id = shards.groupBy("id").agg(F.collect_set(run).alias("runs"))
+    newest = F.array_max(F.transform("runs", lambda r: r["stamp"]))
+    runs = per_id.select(newest.alias("newest"), F.explode("runs").alias("run"))
+    return runs.groupBy(F.col("run.shard").alias("shard")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("ids"),
+        F.count(F.when(F.col("run.stamp") < F.col("newest"), 1)).cast("bigint").alias("superseded_ids"),
+    )

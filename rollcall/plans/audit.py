@@ -127,3 +127,8 @@ def label_tables(spark: SparkSession, root: str) -> DataFrame:
 def stale_rows_by_shard(spark: SparkSession, root: str) -> DataFrame:
     """Per shard, rows whose account was already inactive when the run stored it."""
     return A.stale_rows_by_shard(account_shards(spark, root))
+
+
+def superseded_ids_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard, its distinct ids and how many a later crawl run stored again."""
+    return A.superseded_ids_by_shard(account_shards(spark, root))

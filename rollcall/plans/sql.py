@@ -240,3 +240,9 @@ FROM (SELECT shard, id, coalesce(struct_extract(last_seen, 'time')
         < CAST(floor(CAST(regexp_extract(shard, '_([0-9]+)/?$', 1) AS BIGINT) / 1000) AS BIGINT) - 15552000, false) AS stale
       FROM account_shards)
 GROUP BY shard"""
+
+SUPERSEDED_IDS_BY_SHARD = """WITH t AS (
+  SELECT DISTINCT id, shard, CAST(regexp_extract(shard, '_([0-9]+)/?$', 1) AS BIGINT) AS stamp FROM account_shards),
+m AS (SELECT id, max(stamp) AS newest FROM t GROUP BY id)
+SELECT shard, CAST(count(*) AS BIGINT) AS ids, CAST(count(*) FILTER (WHERE stamp < newest) AS BIGINT) AS superseded_ids
+FROM t JOIN m USING (id) GROUP BY shard"""

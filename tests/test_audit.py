@@ -23,6 +23,7 @@ CASES = [
     ("last_platform", S.LAST_PLATFORM, False),
     ("label_tables", S.LABEL_TABLES, False),
     ("stale_rows_by_shard", S.STALE_ROWS_BY_SHARD, False),
+    ("superseded_ids_by_shard", S.SUPERSEDED_IDS_BY_SHARD, False),
 ]
 
 
