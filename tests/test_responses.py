@@ -218,3 +218,33 @@ def test_lenient_cases_agree_with_model(spark):
     ok, _ = _decode(spark, bodies)
     want = {i for i, b in enumerate(bodies) if M.envelope(200, b) is not None}
     assert ok == want == set()
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_flatten_and_attach_match_model(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    raw = _raw(spark, root)
+    flat_want, photos_want = [], []
+    for r in raw.select("request_no", "status", "body").collect():
+        v = M.envelope(r.status, r.body)
+        if v is None:
+            continue
+        entries = {}
+        for e in v["response"]["photos_dates"]:
+            entries[e["user_id"]] = e["photos"]
+        for u in v["response"]["users"]:
+            def geo(g):
+                return None if g is None else (g.get("id"), g.get("title"))
+
+            seen = u.get("last_seen")
+            flat_want.append(canon((
+                r.request_no, u["id"], geo(u.get("city")), geo(u.get("country")), u.get("first_name"), u.get("last_name"),
+                None if seen is None else (seen["time"], seen.get("platform")), u.get("can_access_closed"),
+                u.get("is_closed"), u.get("deactivated"),
+            )))
+            photos_want.append(canon((r.request_no, u["id"], entries.get(u["id"]))))
+    good, _ = RS.split_responses(raw)
+    flat_got = [canon(tuple(x)) for x in RS.flatten_users(good).collect()]
+    photos_got = [canon(tuple(x)) for x in RS.attach_photos(good).collect()]
+    assert sorted(flat_got, key=repr) == sorted(flat_want, key=repr)
+    assert sorted(photos_got, key=repr) == sorted(photos_want, key=repr)
