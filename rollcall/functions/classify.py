@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ACTIVE, NON_ACTIVE, BOT, DELETED, BANNED = 0, 1, 2, 3, 4
+# Every code ``user_type`` can produce.
+TYPE_CODES = [ACTIVE, NON_ACTIVE, BOT, DELETED, BANNED]
 
 DAY = 86_400
 INACTIVE_DAYS = 180
@@ -93,6 +95,17 @@ def last_platform(last_seen: str | Column = "last_seen") -> Column:
     return _col(last_seen).getField("platform").cast("int")
 
 
+def type_mask(code: Column) -> Column:
+    """``1 << code``: a type code as one bit, for ``bit_or`` aggregates."""
+    return F.call_function("shiftleft", F.lit(1), code)
+
+
+def mask_codes(mask: Column) -> Column:
+    """The type codes whose bits are set in ``mask``, ascending."""
+    codes = F.array(*[F.lit(c) for c in TYPE_CODES])
+    return F.filter(codes, lambda c: F.call_function("shiftright", mask, c).bitwiseAND(F.lit(1)) == 1)
+
+
 def user_type(
     deactivated: str | Column = "deactivated",
     photos: str | Column = "photos",

@@ -15,14 +15,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.classify import ACTIVE, BANNED, user_type
+from rollcall.functions.classify import mask_codes, type_mask, user_type
 from rollcall.schemas import ACCOUNT_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# The account type codes the classifier produces.
-TYPE_CODES = list(range(ACTIVE, BANNED + 1))
-
 # Gap search works bucket by bucket; at most this many buckets, so the
 # per-bucket boundary table stays a small lookup.
 MAX_BUCKETS = 100_000
@@ -221,11 +218,9 @@ def conflicting_account_types(users: DataFrame, as_of: int) -> DataFrame:
     their sorted list of codes.
     """
     typed = users.select("id", user_type(as_of=as_of).alias("user_type"))
-    masks = typed.groupBy("id").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("user_type"))).alias("mask"))
+    masks = typed.groupBy("id").agg(F.bit_or(type_mask(F.col("user_type"))).alias("mask"))
     several = masks.where(F.col("mask").bitwiseAND(F.col("mask") - 1) != 0)
-    codes = F.array(*[F.lit(c) for c in TYPE_CODES])
-    present = F.filter(codes, lambda c: F.call_function("shiftright", F.col("mask"), c).bitwiseAND(F.lit(1)) == 1)
-    return several.select("id", present.alias("types"))
+    return several.select("id", mask_codes(F.col("mask")).alias("types"))
 
 
 def log_coverage(missing: int, present: int) -> None:

@@ -222,14 +222,27 @@ def recent_visitors_by_type_of_rows(
     users: DataFrame, as_of: int, types: DataFrame, anchor: int = RECENT_ANCHOR, days: int = RECENT_DAYS
 ) -> DataFrame:
     """``recent_visitors_by_type`` when the extended rows are the stored rows
-    classified with ``as_of``: one scan gives both the recent flag and the type."""
-    from rollcall.functions.classify import user_type
+    classified with ``as_of``: one scan gives both the recent flag and the type.
+
+    Each id's types are gathered as a bit mask (``bit_or`` of ``1 << type``),
+    a native aggregate merged before the one shuffle by id; the recent ids
+    are then expanded to their codes and labelled.
+    """
+    from rollcall.functions.classify import mask_codes, type_mask, user_type
 
     cutoff = recent_cutoff(anchor, days)
-    signals = users.select(
-        "id", (F.col("last_seen.time") >= F.lit(cutoff)).alias("recent"), user_type(as_of=as_of).alias("user_type")
+    per_id = (
+        users.select("id", (F.col("last_seen.time") >= F.lit(cutoff)).alias("recent"), user_type(as_of=as_of).alias("user_type"))
+        .groupBy("id")
+        .agg(F.max("recent").alias("recent"), F.bit_or(type_mask(F.col("user_type"))).alias("mask"))
+        .where(F.col("recent"))
+    )
+    return (
+        per_id.select("id", F.explode(mask_codes(F.col("mask"))).alias("user_type"))
+        .join(lookup(types), "user_type")
+        .groupBy("type")
+        .agg(_amount())
     )
-    return recent_types(signals, types)
 
 
 def type_changes(users: DataFrame, types: DataFrame, as_of: int) -> DataFrame:
