@@ -25,9 +25,9 @@ from rollcall.llm.quality_rules import measure
 from rollcall.llm.tables import read, stored
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
-# What is believed of any rule before counting, by hidden class (bad, good) and vote (bad, good, abstain):
-# a rule knows one kind of bad text, so it misses most of the others, but it seldom accuses a good one.
-BELIEF = np.array([[0.3, 0.56, 0.14], [0.002, 0.798, 0.2]])
+# A rule knows one kind of bad text and misses most others, but it accuses at most this share of the good
+# ones. Without the limit a common kind of bad text that only one rule sees would pass for good.
+FALSE_ALARMS = 0.005
 
 
 def vote(good: Column, bad: Column) -> Column:
@@ -53,16 +53,18 @@ def votes(m: Column, text: Column) -> list[Column]:
 def pattern_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Chance of being good for every vote pattern.
 
-    ``patterns`` is one row of votes per pattern. ``BELIEF`` weighs twice as
-    much as the documents, at every corpus size; it also fixes which of the two
-    hidden classes is the good one.
+    ``patterns`` is one row of votes per pattern. Documents no rule accuses
+    start as good, which fixes which of the two hidden classes is the good one.
     """
     cast = np.eye(3)[patterns]  # pattern, rule, vote
     good = np.where((patterns == BAD).any(1), 0.05, 0.95)
     for _ in range(rounds):
         weight = np.stack([counts * (1 - good), counts * good])
-        chances = np.einsum("cp,prv->crv", weight, cast) + 2 * weight.sum(1)[:, None, None] * BELIEF[:, None]
+        chances = np.einsum("cp,prv->crv", weight, cast) + 0.01 * weight.sum(1)[:, None, None] + 1e-9
         chances /= chances.sum(2, keepdims=True)
+        alarms = np.minimum(chances[GOOD, :, BAD], FALSE_ALARMS)
+        chances[GOOD] *= ((1 - alarms) / (1 - chances[GOOD, :, BAD]))[:, None]
+        chances[GOOD, :, BAD] = alarms
         prior = weight.sum(1) + 0.5
         logs = np.einsum("prv,crv->cp", cast, np.log(chances)) + np.log(prior / prior.sum())[:, None]
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
