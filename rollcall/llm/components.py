@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import stored
@@ -11,29 +11,39 @@ from rollcall.llm.tables import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: link every larger neighbour to
-    the smallest one around, then every smaller neighbour too. Each step is one
-    aggregation and one join, so a node with very many neighbours is reduced
-    before it moves. Every round is written and read back, which keeps plans
-    short and lets lost executors be replaced.
+    Alternates two steps until each node points straight at the smallest of its
+    component: link every larger neighbour to the smallest one around, then
+    every smaller neighbour too. Each step is one aggregation and one join, so
+    a node with very many neighbours is reduced before it moves. Every round is
+    written and read back, which keeps plans short and lets lost executors be
+    replaced. Links of a node to itself are ignored.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        linked = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lows = _to_smallest(linked)
-        linked = lows.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lows.select("a", F.col("low").alias("b")))
-        edges = stored(linked.where("a != b").distinct(), "edges")
-        digest = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if digest == before:
-            break
-        before = digest
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
-
-
-def _to_smallest(edges: DataFrame) -> DataFrame:
+    while not _is_flat(edges):
+        both = _each(edges, ("a", "b"), ("b", "a"))
+        linked = stored(_with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "edges")
+        edges = stored(_each(_with_smallest(linked), ("a", "low"), ("b", "low")).where("a != b").distinct(), "edges")
+    named = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct("b", "b"))).alias("n")
+    return edges.select(named).select("n.*").distinct()
+
+
+def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """One edge ``(a, b)`` for every row and pair of columns."""
+
+    def edge(first: str, second: str) -> Column:
+        return F.struct(F.col(first).alias("a"), F.col(second).alias("b"))
+
+    return rows.select(F.explode(F.array(*[edge(*pair) for pair in pairs])).alias("e")).select("e.*")
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
     """Each edge ``(a, b)`` with ``low``, the smallest of ``a`` and all its neighbours."""
     lows = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     return edges.join(lows, "a")
+
+
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or both a smaller and a larger one."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct("b", F.lit(0)))).alias("n")
+    nodes = edges.select(ends).groupBy("n.node").agg(F.sum("n.up").alias("up"), F.min("n.up").alias("least"))
+    return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()

@@ -166,9 +166,9 @@ def block_links(rows: DataFrame) -> DataFrame:
         block, found = None, {}
 
         def links() -> pa.RecordBatch:
-            keys = np.array(list(found), np.int64)
-            sets, parts = [s for s, _ in found.values()], np.array([p for _, p in found.values()])
-            labels, counts = solve_block(sets, parts, block[1] != block[2]) if found else (keys, keys)
+            keys = np.array(sorted(found), np.int64)
+            rows = [found[key] for key in keys.tolist()]
+            labels, counts = solve_block([grams for grams, _ in rows], np.array([part for _, part in rows]), block[1] != block[2])
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(keys[labels]), pa.array(counts.astype(np.int64))], names=["a", "b", "n_links"])
 
         for batch in batches:
@@ -232,12 +232,11 @@ def keep_one(documents: DataFrame, **options) -> DataFrame:
     """The first document of every component, with the columns it came with.
 
     Documents without words have no component and all stay, as do rows with a
-    null id. Of rows that repeat an id, one stays.
+    null id. Rows that repeat the id of a kept document stay with it.
     """
     joined = join_similar(documents, **options)
     dropped = joined.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id"))
-    kept = documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
-    return kept
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
