@@ -23,8 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = _each(edges, ("a", "b"), ("b", "a"))
         linked = stored(_with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "edges")
         edges = stored(_each(_with_smallest(linked), ("a", "low"), ("b", "low")).where("a != b").distinct(), "edges")
-    named = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct("b", "b"))).alias("n")
-    return edges.select(named).select("n.*").distinct()
+    return _each(edges, ("a", "b"), ("b", "b")).select(F.col("a").alias("node"), F.col("b").alias("component")).distinct()
 
 
 def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
@@ -44,6 +43,7 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 
 def _is_flat(edges: DataFrame) -> bool:
     """Whether no node has two smaller neighbours, or both a smaller and a larger one."""
-    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct("b", F.lit(0)))).alias("n")
-    nodes = edges.select(ends).groupBy("n.node").agg(F.sum("n.up").alias("up"), F.min("n.up").alias("least"))
-    return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+    ups = edges.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("up"), F.lit(0).alias("down"))
+    downs = edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")).distinct()
+    nodes = ups.union(downs).groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").isEmpty()
