@@ -21,6 +21,7 @@ null text have no n-grams and no links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ WORDS = 5
 BANDS, BAND_ROWS = 48, 4
 FEW = 16  # n-grams in up to this many rows of a block are counted pair by pair, the others as a dense product
 COLUMNS = 512  # n-grams of a dense product at a time
-KNOWN_WORDS = 500_000
 
 _random = np.random.default_rng(5)
 _WEIGHTS = _random.integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,28 +44,41 @@ _SHIFTS = _random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Remembers the hash of each word, within bounded memory."""
+# Hash values of the 256 byte values, with A-Z as a-z, and which of them separate words.
+_BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BASE = 0x5851F42D4C957F2D
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2 ** 64."""
+    bases = (_BASE, pow(_BASE, -1, 2**64))
+    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
 
-def shingle_set(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, in order: differences of one running polynomial over the text."""
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers(max(17, len(codes).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(_BYTES[codes] * powers[: len(codes)]))
+    words = (sums[ends] - sums[starts]) * inverses[starts]
+    return (words ^ (words >> np.uint64(32))) * _ODD
+
+
+def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's word n-grams."""
-    words = (text or b"").lower().split()
-    if not words:
+    words = word_hashes(text or b"")
+    width = min(WORDS, len(words))
+    if not width:
         return np.zeros(0, np.uint64)
-    if len(words) < WORDS:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    count = len(words) - WORDS + 1
-    grams = codes[:count] * _WEIGHTS[0]
-    for i in range(1, WORDS):
-        grams += codes[i : i + count] * _WEIGHTS[i]
+    count = len(words) - width + 1
+    grams = words[:count] * _WEIGHTS[0] + np.uint64(width)
+    for i in range(1, width):
+        grams += words[i : i + count] * _WEIGHTS[i]
     return np.unique((grams ^ (grams >> np.uint64(31))) * _ODD)
 
 
@@ -78,8 +91,8 @@ def band_keys(grams: np.ndarray) -> np.ndarray:
     """One key per band of min-hashes. Sets of similarity s share a given band with chance s ** 4."""
     short = (grams >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(_SCALES), 2**32 - 1, np.uint32)
-    for i in range(0, len(short), 4096):
-        np.minimum(lowest, (short[i : i + 4096, None] * _SCALES + _SHIFTS).min(0), out=lowest)
+    for i in range(0, len(short), 256):
+        np.minimum(lowest, (short[i : i + 256, None] * _SCALES + _SHIFTS).min(0), out=lowest)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in lowest.reshape(BANDS, BAND_ROWS).T:
         keys = (keys ^ row) * _ODD
@@ -91,15 +104,17 @@ def signed(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``key`` of the n-gram set and its ``bands``, one row per document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands = [], [], [np.zeros(0, np.int64)]
             for text in utf8_values(batch.column("text")):
-                grams = shingle_set(text, hashes)
+                grams = shingle_set(text)
                 sizes.append(len(grams))
                 keys.append(set_key(grams))
-                bands.append(band_keys(grams) if len(grams) else [])
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+                if len(grams):
+                    bands.append(band_keys(grams))
+            offsets = np.append(0, np.cumsum(np.array(sizes, np.int64) > 0) * BANDS).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands)))
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "key", "bands"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -162,7 +177,6 @@ def block_links(rows: DataFrame) -> DataFrame:
     """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         block, found = None, {}
 
         def links() -> pa.RecordBatch:
@@ -180,7 +194,7 @@ def block_links(rows: DataFrame) -> DataFrame:
                     if len(found) > 1:
                         done.append(links())
                     block, found = place, {}
-                grams = shingle_set(text, hashes)
+                grams = shingle_set(text)
                 if set_key(grams) == key:  # another text under a repeated id is left out
                     found[key] = grams, part
             yield from done
