@@ -40,7 +40,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # name, optional closing quote or bracket, operator, then a quoted string or another name
 PAIR = re.compile(
     r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*(?::=|=>|[:=](?![:=/]))[ \t]*"""
-    r"""(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|([^\s"'(){}\[\],;#]+))""",
+    r"""(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|([^\s"'(){}\[\],;:#]+))""",
     re.ASCII,
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
