@@ -32,7 +32,7 @@ def archive_pages(pages: DataFrame, pages_per_archive: int = 5000) -> DataFrame:
     head = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
-    )
+    )
     archive = F.coalesce(F.floor(F.col("page_id") / pages_per_archive), F.lit(-1)).alias("archive")
     records = pages.select(archive, "page_id", F.concat(head, html, F.lit("\r\n\r\n")).alias("record"))
     size = F.octet_length("record").cast("long")

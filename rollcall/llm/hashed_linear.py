@@ -86,7 +86,7 @@ class LinearModel:
 def fit_ftrl(
     rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, weights: np.ndarray,
     epochs: int = 4, rate: float = 0.3, l1: float = 0.02, l2: float = 0.1,
-) -> LinearModel:
+) -> LinearModel:
     """Follow-the-regularised-leader with an elastic-net penalty.
 
     ``targets`` holds class probabilities, so soft labels are allowed. Rows are

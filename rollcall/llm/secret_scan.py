@@ -50,7 +50,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.8,
     "secret": 1.0, "credential": 1.0, "credentials": 1.0, "token": 0.9, "apikey": 0.9,
     "private": 0.7, "auth": 0.7, "signature": 0.6, "key": 0.6,
-}
+}
 HARMLESS = {"example", "changeme", "placeholder", "none", "null", "true", "false", "undefined", "your"}
 
 
