@@ -287,6 +287,7 @@ def last_seen_age(users: DataFrame, as_of: int) -> DataFrame:
     bucket; ``amount`` counts distinct ids, an id counting in every bucket
     its rows fall in.
     """
-    age = F.greatest(F.lit(int(as_of)) - F.col("last_seen.time"), F.lit(0))
+    seen = F.col("last_seen.time")
+    age = F.when(seen.isNotNull(), F.greatest(F.lit(int(as_of)) - seen, F.lit(0)))
     months = F.floor(age / F.lit(MONTH_SECONDS)).cast("bigint")
     return users.groupBy(months.alias("months_since_seen")).agg(_amount()).orderBy(F.asc_nulls_last("months_since_seen"))

@@ -110,7 +110,6 @@ def rejection_reason(status: Column, body: Column, e: Column, v: Column, strict:
         .when(body.isNull(), F.lit("no body"))
         .when(v.isNull(), F.lit("not valid JSON"))
         .when(e.isNull() | ~_is_object(v), F.lit("not a JSON object"))
-        .when(~body.rlike(r"\}\s*$"), F.lit("text after the JSON object"))
         .when(e["_corrupt_record"].isNotNull(), F.lit("field of the wrong type"))
         .when(e["response"].isNull(), F.lit("no response object"))
         .when(users.isNull(), F.lit("users is not an array"))
@@ -127,9 +126,12 @@ def rejection_reason(status: Column, body: Column, e: Column, v: Column, strict:
     )
     if strict:
         reason = reason.when(errors.isNull(), F.lit("no execute_errors"))
-    bad_error = F.exists(
-        errors, lambda x: x.isNull() | x["method"].isNull() | x["error_code"].isNull() | x["error_msg"].isNull()
-    )
+
+    def bad_entry(x: Column) -> Column:
+        incomplete = x["method"].isNull() | x["error_code"].isNull() | x["error_msg"].isNull()
+        return x.isNull() | incomplete if strict else x.isNull()
+
+    bad_error = F.exists(errors, bad_entry)
     bad_error_text = errors.isNotNull() & ~_all(_get(v, "$.execute_errors"), lambda x: _strings_ok(x, ERROR_STRING_PATHS))
     return reason.when(F.coalesce(bad_error, F.lit(False)) | bad_error_text, F.lit("bad execute_errors"))
 
@@ -145,6 +147,25 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+END_MARK = '"~ end of body ~"'
+
+
+def whole_json(body: Column) -> Column:
+    """The body as a VARIANT, NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value and ignores the rest. As the first
+    item of a list that closes with a mark, a body with anything after its
+    value breaks the list or moves the mark.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f",{END_MARK}]")))
+
+    def first(items: Column) -> Column:
+        closed = F.try_variant_get(items, "$[1]", "string") == F.lit(END_MARK.strip('"'))
+        return F.when(closed, F.try_variant_get(items, "$[0]", "variant"))
+
+    return bind(items, first)
+
+
 def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Every raw response with ``reason`` (NULL when good) and the typed ``envelope``.
 
@@ -161,7 +182,7 @@ def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
         )
 
     both = F.struct(
-        F.from_json(F.col("body"), CHECKED_ENVELOPE, JSON_OPTIONS).alias("e"), F.try_parse_json(F.col("body")).alias("v")
+        F.from_json(F.col("body"), CHECKED_ENVELOPE, JSON_OPTIONS).alias("e"), whole_json(F.col("body")).alias("v")
     )
     return raw.withColumn("_decoded", bind(both, checked)).select(*raw.columns, "_decoded.reason", "_decoded.envelope")
 

@@ -54,7 +54,7 @@ def backfill_requests(spark: SparkSession, root: str) -> DataFrame:
     return Q.group_missing_ranges(A.missing_id_ranges(users, start, finish))
 
 
-def find_missing_ids(spark: SparkSession, root: str, out_root: str | None = None, single_file: bool = True) -> DataFrame:
+def find_missing_ids(spark: SparkSession, root: str, out_root: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the missing ids as ``non-existing_{millis}`` and return the list read back.
 
     The counts are logged; ids never pass through the driver.

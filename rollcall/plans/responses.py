@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import responses as RS
 from rollcall.session import scratch_path
-from rollcall.sources.sinks import run_millis, write_table
+from rollcall.sources.sinks import run_millis, shard_name, write_table
 from rollcall.sources.tables import API_RESPONSES, read_table, spread
 
 
@@ -63,7 +64,8 @@ def ingest_response_bodies(spark: SparkSession, root: str, out_root: str | None
     out_root = (out_root or scratch_path(spark, "ingest")).rstrip("/")
     stamp = run_millis()
     good, rejected = RS.split_responses(_raw(spark, root))
-    shard = f"{out_root}/data_responses_{stamp}"
+    bounds = _raw(spark, root).agg(F.min(F.array_min("user_ids")), F.max(F.array_max("user_ids"))).first()
+    shard = f"{out_root}/{shard_name(bounds[0] or 0, bounds[1] or 0, stamp)}"
     write_table(RS.clean_users(good), shard, files)
     write_table(rejected, f"{out_root}/rejected_{stamp}", files)
     return spark.read.parquet(shard)

@@ -229,7 +229,8 @@ SELECT a.type AS from_type, b.type AS to_type, CAST(count(*) AS BIGINT) AS amoun
 FROM f JOIN l USING (id) JOIN type_labels a ON a.user_type = f.ft JOIN type_labels b ON b.user_type = l.lt
 GROUP BY 1, 2"""
 
-LAST_SEEN_AGE = """SELECT CAST(floor(greatest(1702598400 - struct_extract(last_seen, 'time'), 0) / 2592000) AS BIGINT) AS months_since_seen,
+LAST_SEEN_AGE = """SELECT CASE WHEN struct_extract(last_seen, 'time') IS NOT NULL
+    THEN CAST(floor(greatest(1702598400 - struct_extract(last_seen, 'time'), 0) / 2592000) AS BIGINT) END AS months_since_seen,
   CAST(count(DISTINCT id) AS BIGINT) AS amount
 FROM account_shards GROUP BY 1 ORDER BY 1 NULLS LAST"""
 

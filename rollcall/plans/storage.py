@@ -11,7 +11,7 @@ from rollcall.operators.extend import extend_accounts as extend
 from rollcall.plans import SNAPSHOT_AS_OF
 from rollcall.schemas import ACCOUNT_COLUMNS
 from rollcall.session import scratch_path
-from rollcall.sources.id_lists import read_id_lines, write_id_list as write_ids
+from rollcall.sources.id_lists import number_lines, read_id_lines, write_id_list as write_ids
 from rollcall.sources.shards import SHARD_GLOB, register_views as register, scan_typed as typed
 from rollcall.sources.sinks import consolidate, run_millis, shard_name, write_table as write
 from rollcall.sources.tables import ACCOUNT_SHARDS, account_shards, table_path
@@ -30,10 +30,10 @@ def write_table(spark: SparkSession, root: str, out_root: str | None = None, fil
 
 
 def write_id_list(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the distinct stored ids as a one-file ascending list; the lines read back."""
+    """Write the distinct stored ids as an ascending list; the lines read back, numbered over all part files."""
     path = f"{(out_root or scratch_path(spark, 'ids')).rstrip('/')}/non-existing_{run_millis()}"
-    write_ids(account_shards(spark, root).select("id").distinct(), path, single_file=True)
-    return read_id_lines(spark, path).select("line_no", "line")
+    write_ids(account_shards(spark, root).select("id").distinct(), path)
+    return number_lines(read_id_lines(spark, path)).select("line_no", "line")
 
 
 def consolidate_shards(spark: SparkSession, root: str, out_root: str | None = None, id_cap: int = 837_015_103) -> DataFrame:
@@ -66,13 +66,14 @@ def latest_account_rows(spark: SparkSession, root: str, out_root: str | None = N
     """The current row of every account, as an upserted snapshot.
 
     The snapshot is first built from every run but the latest, then the
-    latest run's shard is merged into it by id.
+    latest run's shard is merged into it by id. A single run is the snapshot.
     """
     out_root = (out_root or scratch_path(spark, "snapshot")).rstrip("/")
     shards = account_shards(spark, root)
-    stamps = shards.select(shard_stamp(F.col("shard")).alias("_stamp"), "shard")
-    newest = stamps.agg(F.max("_stamp")).first()[0]
-    older = shards.join(stamps.where(F.col("_stamp") != newest).select("shard").distinct(), "shard", "left_semi")
-    newer = shards.join(stamps.where(F.col("_stamp") == newest).select("shard").distinct(), "shard", "left_semi")
+    newest = shards.agg(F.max(shard_stamp(F.col("shard")))).first()[0]
+    is_newest = shard_stamp(F.col("shard")) == newest
+    older, newer = shards.where(~is_newest), shards.where(is_newest)
+    if older.isEmpty():
+        return SN.read_snapshot(spark, SN.write_snapshot(SN.latest_rows(newer), f"{out_root}/snapshot"))
     path = SN.write_snapshot(SN.latest_rows(older), f"{out_root}/snapshot")
     return SN.merge_shard(spark, path, newer, f"{out_root}/work")

@@ -38,6 +38,18 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The same lines with ``line_no`` running on from file to file, in the order of the file names.
+
+    Part files of a sorted list are named in order, so this numbers the whole
+    list. Only one row per file is sorted in a single task.
+    """
+    files = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("source_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return lines.join(files, "source_file").select("source_file", (F.col("line_no") + F.col("_before")).alias("line_no"), "line")
+
+
 def parse_id_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split id-list lines into ``(source_file, line_no, id)`` and quarantined lines.
 

@@ -89,12 +89,11 @@ def lookup(df: DataFrame, max_bytes: int = MAX_LABEL_BYTES) -> DataFrame:
     """Mark a label table for broadcast once its size is proven small.
 
     The bound comes from file metadata, without running a job: a table read
-    from files is broadcast when its files total at most ``max_bytes``; a
-    table built from rows on the driver (the defaults) is small by
-    construction. Anything else joins by shuffle.
+    from files is broadcast when its files total at most ``max_bytes``. For
+    anything else Spark decides by its own estimate and threshold.
     """
     size = stored_bytes(df)
-    if size is None or size <= max_bytes:
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -55,10 +55,10 @@ def remove_staging(spark: SparkSession, path: str) -> None:
 def write_table(df: DataFrame, path: str, max_files: int = 32) -> str:
     """Write Parquet in at most ``max_files`` files; fails if ``path`` exists.
 
-    ``coalesce`` merges partitions without a shuffle, so the file count is
-    bounded while the scan above it stays parallel up to ``max_files`` tasks.
+    Rows are dealt out to the files by a shuffle, so the work above the write
+    (decoding, classifying) runs in as many tasks as the input has.
     """
-    df.coalesce(max_files).write.mode("errorifexists").parquet(path)
+    df.repartition(max_files).write.mode("errorifexists").parquet(path)
     return path
 
 

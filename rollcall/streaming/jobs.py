@@ -24,8 +24,13 @@ from rollcall.sources.tables import ACCOUNT_SHARDS, API_RESPONSES, read_table, t
 
 
 def table_files(root: str, name: str) -> str:
-    """A file-source pattern for a table that is one file or a folder of files."""
-    return f"{table_path(root, name)}*"
+    """A file-source pattern for exactly this table, be it one file or a folder of files.
+
+    A streaming source takes a single file only as a pattern, so the last
+    letter is written as a set of one: no sibling of a similar name matches.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, pattern: str, schema, max_files: int | None = None) -> DataFrame:

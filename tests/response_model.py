@@ -52,13 +52,9 @@ def _user(u):
     )
 
 
-def _error(e):
-    return (
-        isinstance(e, dict)
-        and isinstance(e.get("method"), str)
-        and _num(e.get("error_code"), INT)
-        and isinstance(e.get("error_msg"), str)
-    )
+def _error(e, strict):
+    fields = {"method": _is_str, "error_code": lambda x: _num(x, INT), "error_msg": _is_str}
+    return isinstance(e, dict) and all(_opt(e, name, ok) and not (strict and e.get(name) is None) for name, ok in fields.items())
 
 
 def _no_constants(name):
@@ -85,7 +81,7 @@ def envelope(status, body, strict=False):
     errors = v.get("execute_errors")
     if errors is None and strict:
         return None
-    if errors is not None and not (isinstance(errors, list) and all(_error(e) for e in errors)):
+    if errors is not None and not (isinstance(errors, list) and all(_error(e, strict) for e in errors)):
         return None
     return v
 

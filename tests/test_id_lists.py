@@ -2,15 +2,15 @@ import glob
 import os
 
 from rollcall.plans import audit as A
-from rollcall.sources.id_lists import parse_id_lines, read_id_lines
+from rollcall.sources.id_lists import number_lines, parse_id_lines, read_id_lines, write_id_list
 
 
-def test_missing_id_file_is_ascending_on_disk(spark, sf001, scratch):
+def test_missing_id_files_are_ascending_on_disk(spark, sf001, scratch):
     got = A.find_missing_ids(spark, sf001, out_root=scratch)
-    files = [f for f in glob.glob(f"{scratch}/non-existing_*/part-*") if not f.endswith(".crc")]
-    assert len(files) == 1
-    with open(files[0]) as fh:
-        lines = fh.read().splitlines()
+    lines = []
+    for file in sorted(glob.glob(f"{scratch}/non-existing_*/part-*")):
+        with open(file) as fh:
+            lines += fh.read().splitlines()
     ids = [int(x) for x in lines]
     assert ids == sorted(ids) and len(ids) == got.count()
     assert all(x == str(int(x)) for x in lines)
@@ -62,3 +62,17 @@ def test_id_line_rules(spark):
     valid, bad = parse_id_lines(df)
     assert {r.line_no: r.id for r in valid.collect()} == {1: 7, 2: -5, 3: 12, 4: 42, 9: 12345678901234567}
     assert bad.count() == len(samples) - 5
+
+
+def test_lines_ending_in_unicode_separators_are_quarantined(spark):
+    made = [("f", i, line) for i, line in enumerate(["12", "12\u2028", "12\u0085", "12\r", "-7 "])]
+    valid, bad = parse_id_lines(spark.createDataFrame(made, "source_file string, line_no bigint, line string"))
+    assert sorted(r.id for r in valid.collect()) == [-7, 12, 12]
+    assert sorted(r.line_no for r in bad.collect()) == [1, 2]
+
+
+def test_lines_are_numbered_over_part_files(spark, scratch):
+    ids = spark.range(5000).repartition(7)
+    write_id_list(ids, f"{scratch}/ids")
+    rows = number_lines(read_id_lines(spark, f"{scratch}/ids")).collect()
+    assert sorted((r.line_no, int(r.line)) for r in rows) == [(i + 1, i) for i in range(5000)]

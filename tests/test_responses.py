@@ -248,3 +248,18 @@ def test_flatten_and_attach_match_model(spark, request, scale):
     photos_got = [canon(tuple(x)) for x in RS.attach_photos(good).collect()]
     assert sorted(flat_got, key=repr) == sorted(flat_want, key=repr)
     assert sorted(photos_got, key=repr) == sorted(photos_want, key=repr)
+
+
+def test_text_after_the_json_value_rejects_the_body(spark):
+    good = json.dumps(BODY)
+    tails = ["", " \n", '{"x":1}', "}", " x}", ',{"x":1}', '] {"x":1}', ',"x":{}']
+    raw = spark.createDataFrame([(i, 200, good + tail) for i, tail in enumerate(tails)], "request_no bigint, status int, body string")
+    got = {r.request_no for r in RS.parse_responses(raw).where("decoded").collect()}
+    assert got == {0, 1}
+
+
+def test_error_entries_may_lack_fields_unless_strict(spark):
+    body = json.dumps(BODY | {"execute_errors": [{"method": "photos.get", "error_code": 1}]})
+    raw = spark.createDataFrame([(1, 200, body)], "request_no bigint, status int, body string")
+    assert RS.parse_responses(raw).first().decoded
+    assert not RS.parse_responses(raw, strict=True).first().decoded

@@ -96,3 +96,17 @@ def test_failed_compaction_leaves_staging_intact(spark, sf001, scratch):
     assert merged.count() == spark.read.parquet(f"{sf001}/account_shards.parquet").count()
     assert fs.count_files(spark, f"{scratch}/merged", ".parquet") == 1
     assert not fs.exists(spark, staging)
+
+
+def test_snapshot_of_a_single_run(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/account_shards.parquet").withColumn("shard", F.lit("data_1_9_1700000000000"))
+    rows.write.parquet(f"{scratch}/tables/account_shards.parquet")
+    got = P.latest_account_rows(spark, f"{scratch}/tables", f"{scratch}/out")
+    assert got.count() == rows.select("id").distinct().count()
+
+
+def test_accounts_never_seen_have_their_own_age_group(spark):
+    from rollcall.operators.reports import last_seen_age
+
+    rows = spark.createDataFrame([(1, None), (2, (100, 1)), (3, None)], "id bigint, last_seen struct<time:bigint,platform:int>")
+    assert [tuple(r) for r in last_seen_age(rows, 200).collect()] == [(0, 1), (None, 2)]

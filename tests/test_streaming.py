@@ -82,3 +82,10 @@ def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     _same(got, RS.clean_users(good))
     rejected = spark.read.parquet(f"{work}/rejected")
     assert rejected.count() == RS.reject_responses(spark.read.parquet(f"{sf001}/api_responses.parquet")).count()
+
+
+def test_stream_reads_no_sibling_of_a_similar_name(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/account_shards.parquet")
+    rows.write.parquet(f"{scratch}/tables/account_shards.parquet")
+    rows.write.parquet(f"{scratch}/tables/account_shards.parquet.old")
+    _same(J.stream_photos_per_year(spark, f"{scratch}/tables", work=f"{scratch}/p"), R.photos_per_year(spark, f"{scratch}/tables"))
