@@ -152,7 +152,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     patterns = F.filter("spans", lambda s: s.kind.isin(*PATTERN_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS]
+    counts = [F.size(F.filter("spans.kind", F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return rows.select(
         "document.doc_id", *counts, F.sha2(joined(patterns), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
