@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,37 +35,55 @@ from rollcall.session import scratch_path
 
 END_ID = 0
 STEP = 256  # ids between two checkpoints
-KNOWN_CHUNKS = 300_000
-LONGEST_KNOWN = 48
-# A token never continues over a space that follows other text, so texts are cut there.
-SPACE_RUN = re.compile(r"\s |^ ")
-CUT = re.compile(r"(?<=\S)(?= )")
+IDS_AT_ONCE = 2**19  # ids packed or unpacked together, but for longer documents
+KNOWN_CHARACTERS = 2**22
+# Byte-level tokens never cross the borders of these pieces: a word with the space before it, or white space.
+# Unlike Python, the tokenizer takes the separators 1C to 1F for symbols.
+PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
 
 class TextEncoder:
-    """Ids of whole texts as 32-bit integers; the ids of short stretches are remembered, in bounded memory."""
+    """Ids of whole texts as 32-bit integers; the ids of words are remembered, in bounded memory."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        (self.line_end,) = self.ids("\n")
         self.known: dict[str, bytes] = {}
-
-    def chunk(self, chunk: str) -> bytes:
-        ids = self.known.get(chunk)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(chunk) <= LONGEST_KNOWN:
-                if len(self.known) >= KNOWN_CHUNKS:
-                    self.known.clear()
-                self.known[chunk] = ids
-        return ids
+        self.size = 0
+
+    def ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def learn(self, pieces: set[str]) -> None:
+        """Adds the ids of all ``pieces``; words are encoded together, as lines of one text."""
+        words = [piece for piece in pieces if not piece.isspace()]
+        ids = self.ids("\n".join(words))
+        ends = np.append(np.flatnonzero(ids == self.line_end), len(ids)) * 4
+        starts, data = np.append(0, ends[:-1] + 4), ids.tobytes()
+        self.known.update(zip(words, [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]))
+        self.known.update((piece, self.ids(piece).tobytes()) for piece in pieces.difference(words))
+        self.size += sum(map(len, pieces))
 
     def encode(self, text: str) -> bytes:
-        if SPACE_RUN.search(text):
-            return b"".join(map(self.chunk, CUT.split(text)))
-        first, *rest = text.split(" ")
-        return self.chunk(first) + b"".join([self.chunk(" " + word) for word in rest])
+        if any(token in text for token in self.special):
+            return self.ids(text).tobytes()
+        pieces = PIECE.findall(text)
+        new = set(pieces).difference(self.known)
+        if new and self.size > KNOWN_CHARACTERS:
+            self.known, self.size, new = {}, 0, set(pieces)
+        if new:
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process; later tasks start with the words it knows."""
+    return TextEncoder(tokenizer_file)
 
 
 def text_ids(tokenizer_file: str, end_id: int = END_ID):
@@ -71,7 +91,7 @@ def text_ids(tokenizer_file: str, end_id: int = END_ID):
 
     @F.arrow_udf(T.BinaryType())
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for texts in batches:
             yield pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
 
@@ -163,6 +183,15 @@ class Code:
         return ids.T[np.arange(STEP) < used[:, None]]
 
 
+def stretches(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that each stretch holds about ``IDS_AT_ONCE`` ids."""
+    for batch in batches:
+        groups = np.cumsum(sizes(batch)) // IDS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+
+
 def write_ids(encoded: DataFrame, path: str) -> str:
     """Stores ``(doc_id, ids)`` as described above; ``ids`` are non-empty 32-bit integers from ``text_ids``."""
 
@@ -186,7 +215,7 @@ def write_ids(encoded: DataFrame, path: str) -> str:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(ids, lengths)
-        for batch in batches:
+        for batch in stretches(batches, lambda batch: pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False) // 4):
             values = [v.as_py() for v in batch.column("ids")]
             counts = np.array([len(v) // 4 for v in values])
             payloads, checkpoints = code.encode(np.frombuffer(b"".join(values), "<u4"), counts) if values else ([], [])
@@ -216,7 +245,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(ids, lengths) if len(ids) else None
-        for batch in batches:
+        for batch in stretches(batches, lambda batch: batch.column("n_ids").to_numpy()):
             counts = batch.column("n_ids").to_numpy()
             values = []
             if len(counts):
