@@ -1,46 +1,41 @@
-"""Linear text models over hashed character n-grams of words, shared by the classifiers.
+"""Linear text models over hashed character n-grams, shared by the classifiers.
 
-A document's features are the n-grams of its words as shares of all its
-n-grams, each weighted by ``weights`` (inverse document frequencies or ones).
-The score of a document is then the mean over its words of values that can be
-remembered per word, so whole texts are scored at the cost of a lookup a word.
+A document's features are its character n-grams as shares of all its n-grams,
+each weighted by ``weights`` (inverse document frequencies or ones). Texts are
+hashed a stretch at a time, so the memory needed does not follow their length.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 BITS = 16
 SCALE = 60.0  # brings the shares of a few hundred n-grams near 1
-KNOWN_WORDS = 200_000
+STRETCH = 2**16
+FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # one per character of the longest n-gram
 
 
-def word_buckets(word: str, sizes: tuple[int, ...] = (1, 2, 3)) -> np.ndarray:
-    """Hash buckets of the n-grams of a word, its two ends marked."""
-    marked = f"<{word}>"
-    grams = {marked[i : i + n] for n in sizes for i in range(len(marked) - n + 1)}
-    return np.array([zlib.crc32(g.encode("utf-8", "surrogatepass")) >> (32 - BITS) for g in grams], np.int32)
+def gram_buckets(text: str) -> Iterator[np.ndarray]:
+    """Hash buckets of all n-grams of one to three characters, by stretches of the text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    for first in range(0, len(codes), STRETCH):
+        part = codes[first : first + STRETCH + len(FACTORS) - 1]
+        sums, found = np.zeros(len(part), np.uint32), []
+        for place, factor in enumerate(FACTORS[: len(part)]):
+            sums = sums[: len(part) - place] + part[place:] * factor
+            grams = sums[:STRETCH]
+            found.append(((grams ^ (grams >> np.uint32(15))) * FACTORS[0]) >> np.uint32(32 - BITS))
+        yield np.concatenate(found)
 
 
-class WordBuckets(dict):
-    """Remembers ``word_buckets``, within bounded memory."""
-
-    def __missing__(self, word: str) -> np.ndarray:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = word_buckets(word)
-        return found
-
-
-def text_features(words: list[str], known: WordBuckets) -> tuple[np.ndarray, np.ndarray]:
+def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of a text and the share of its n-grams in each."""
-    if not words:
+    if not text:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
-    buckets, counts = np.unique(np.concatenate([known[w] for w in words]), return_counts=True)
-    return buckets, (counts / counts.sum()).astype(np.float32)
+    buckets, counts = np.unique(np.concatenate(list(gram_buckets(text))), return_counts=True)
+    return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
 
 class LinearModel:
@@ -56,29 +51,16 @@ class LinearModel:
         powers = np.exp((logits - logits.max(-1, keepdims=True)) / self.temperature)
         return powers / powers.sum(-1, keepdims=True)
 
-    def scorer(self) -> Callable[[list[str]], np.ndarray]:
-        """A function from the words of a text to class probabilities, with a bounded memory of words."""
-        known: dict[str, int] = {}
-        classes = self.table.shape[1]
-        sums = np.zeros((KNOWN_WORDS, classes + 1))  # per word: its share of each logit, its number of n-grams
+    def scorer(self) -> Callable[[str], np.ndarray]:
+        """A function from a text to its class probabilities."""
         values = self.table[:-1] * self.weights[:, None]
 
-        def place(word: str) -> int:
-            at = known.get(word)
-            if at is None:
-                at = known[word] = len(known)
-                buckets = word_buckets(word)
-                sums[at, :-1], sums[at, -1] = values[buckets].sum(0), len(buckets)
-            return at
-
-        def score(words: list[str]) -> np.ndarray:
-            total = np.zeros(classes + 1)
-            for first in range(0, len(words), KNOWN_WORDS // 2):
-                part = words[first : first + KNOWN_WORDS // 2]
-                if len(known) + len(part) > KNOWN_WORDS:
-                    known.clear()
-                total += sums[[place(word) for word in part]].sum(0)
-            return self.probabilities(SCALE * total[:-1] / max(total[-1], 1) + self.table[-1])
+        def score(text: str) -> np.ndarray:
+            total, count = np.zeros(values.shape[1]), 0
+            for buckets in gram_buckets(text):
+                total += values[buckets].sum(0)
+                count += len(buckets)
+            return self.probabilities(SCALE * total / max(count, 1) + self.table[-1])
 
         return score
 

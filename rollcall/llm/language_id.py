@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.hashed_linear import BITS, LinearModel, WordBuckets, calibrate, fit_ftrl, text_features
+from rollcall.llm.hashed_linear import BITS, LinearModel, calibrate, fit_ftrl, text_features
 from rollcall.llm.tables import read
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -28,19 +28,20 @@ UNKNOWN = "und"
 PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
-def letters_of(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+def letters_of(text: str | None) -> str:
+    """The words of a text, each between spaces; empty without a letter."""
+    words = LETTERS.findall((text or "").lower())
+    return f" {' '.join(words)} " if words else ""
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """``log((1 + documents) / (1 + documents with the n-gram)) + 1`` for every hash bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = WordBuckets(), np.zeros(2**BITS + 1, np.int64)
+        found = np.zeros(2**BITS + 1, np.int64)
         for batch in batches:
             for text in batch.column("text"):
-                words = set(letters_of(text.as_py()))
-                found[text_features(list(words), known)[0]] += 1
+                found[text_features(letters_of(text.as_py()))[0]] += 1
                 found[-1] += 1
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["bucket", "n"])
@@ -64,9 +65,8 @@ def train(labelled: DataFrame, per_language: int = 1000) -> tuple[LinearModel |
     place = F.pmod(F.xxhash64("text", "lang"), F.lit(2**30)) / 2**30
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordBuckets()
         for batch in batches:
-            found = [text_features(letters_of(text.as_py()), known) for text in batch.column("text")]
+            found = [text_features(letters_of(text.as_py())) for text in batch.column("text")]
             buckets, shares = pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([s for _, s in found], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), buckets, shares], names=["lang", "buckets", "shares"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.hashed_linear import BITS, LinearModel, WordBuckets, calibrate, fit_ftrl, text_features
+from rollcall.llm.hashed_linear import BITS, LinearModel, calibrate, fit_ftrl, text_features
 from rollcall.llm.quality_rules import measure
 from rollcall.llm.tables import read, stored
 
@@ -85,6 +85,10 @@ def label_documents(documents: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(table), "pattern").drop("pattern")
 
 
+def words_of(text: str | None) -> str:
+    return " ".join((text or "").split())
+
+
 def train_scorer(labelled: DataFrame, sample_size: int = 4000) -> LinearModel | None:
     """A scorer of texts from ``(text, weak_label)``; None for an empty table."""
     total = labelled.count()
@@ -93,9 +97,8 @@ def train_scorer(labelled: DataFrame, sample_size: int = 4000) -> LinearModel |
     chosen = F.pmod(F.xxhash64("text"), F.lit(2**30)) < int(2**30 * min(1.0, sample_size / total))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordBuckets()
         for batch in batches:
-            found = [text_features((text.as_py() or "").split(), known) for text in batch.column("text")]
+            found = [text_features(words_of(text.as_py())) for text in batch.column("text")]
             buckets, shares = pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([s for _, s in found], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("weak_label"), buckets, shares], names=["weak_label", "buckets", "shares"])
 
@@ -121,7 +124,7 @@ def score_documents(documents: DataFrame, sample_size: int = 4000) -> DataFrame:
     def text_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         score = shared.value.scorer()
         for texts in batches:
-            yield pa.array([float(score((text.as_py() or "").split())[GOOD]) for text in texts], pa.float64())
+            yield pa.array([float(score(words_of(text.as_py()))[GOOD]) for text in texts], pa.float64())
 
     def odds(chance: Column) -> Column:
         chance = F.least(F.greatest(chance, F.lit(1e-6)), F.lit(1 - 1e-6))

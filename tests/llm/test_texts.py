@@ -10,6 +10,7 @@ from rollcall.llm import piece_dropout as P
 from rollcall.llm import quality_rules as Q
 from rollcall.llm import secret_scan as S
 from rollcall.llm import token_codec as C
+from rollcall.llm.hashed_linear import gram_buckets, text_features
 
 ODD_TEXTS = ["", " ", "a", "  two  spaces \n\n x ", "é ß 日本 😀", "▁ literal", "tab\tand\x1cseparator\x85", "<|endoftext|> <0x0A>", "x" * 3000]
 
@@ -44,6 +45,14 @@ def test_remembered_stretches_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_hashed_stretches_cover_every_n_gram_once():
+    text = "ab " * 50_000
+    buckets = np.concatenate(list(gram_buckets(text)))
+    assert len(buckets) == 3 * len(text) - 3
+    assert len(np.unique(buckets)) == 9
+    assert not list(gram_buckets("")) and len(text_features("")[0]) == 0
+
+
 def test_code_is_limited_and_decodes_from_checkpoints():
     random = np.random.default_rng(3)
     counts = np.sort(random.integers(1, 10**9, 700) ** 2 // 10**6 + 1)
