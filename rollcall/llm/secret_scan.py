@@ -1,7 +1,7 @@
 """Finds credentials in text, reading assignments rather than patterns alone.
 
 Three patterns cover well-known shapes: keyword assignments, cloud access ids
-and long hexadecimal runs. On top of them, lines that assign something are read
+and long hexadecimal runs. On top of them, all that assigns something is read
 as source or configuration code: names are paired with literals, constants are
 followed from name to name, and a literal counts as a secret when the name it
 ends up in is sensitive and the literal itself looks like a credential.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,28 @@ ASSIGNED = re.compile(
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-# name, optional closing quote or bracket, operator, then a quoted string or another name
-PAIR = re.compile(
-    r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*(?::=|=>|[:=](?![:=/]))[ \t]*"""
-    r"""(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|([^\s"'(){}\[\],;:#]+))""",
+NAME = r"(?<![\w.-])[\d.-]*+([A-Za-z_][\w.-]*+)"
+BARE = r"""([^\s"'(){}\[\],;:#]++)"""
+# name, closing quotes or brackets, perhaps a type as in `token string = ...`, operator
+TARGET = re.compile(
+    NAME + r"""["'\]]*+(?:\[\w*\])?(?:[ \t]++(?:as[ \t]++)?(?:string|text|n?(?:var)?char2?(?:\(\w+\))?))?"""
+    r"""\s*+(?:\?\??|\+|\|\|)?(?::=|=>|:(?![:=]|//)|=(?![:=]))""",
+    re.ASCII | re.IGNORECASE,
+)
+# quoted string, also on a later line; the last group is there if the string is itself a name
+QUOTED = re.compile(r"""([\s\\(]*+)[bfru@$]{0,2}(?:""|'')?(["'])((?:(?!\2)[^\\\n]|\\.)*+)\2([ \t]*+[:=](?!=))?""", re.ASCII | re.IGNORECASE)
+# type or further name between the first name and the last operator; the second group is there for types only
+LINK = re.compile(
+    r"""[ \t]*+((?:[&*]++(?:'\w++[ \t]++)?(?:mut[ \t]++)?)?)([A-Za-z_][\w.:-]*+)((?:[\[<][^="'\n]{0,200}[\]>])?\??(?:[ \t]*+\|[ \t]*+\w++)*+)"""
+    r"""(?:[ \t]++=(?![=>~])|=(?=[ \t]*+["']))""",
     re.ASCII,
 )
+UNQUOTED = re.compile(r"[ \t]*+(?:\\\r?\n[ \t]*+)?" + BARE, re.ASCII)
+# a word alone on the indented line below `name:`
+BELOW = re.compile(r"[ \t]*+(?:[|>][+-]?)?[ \t]*+\r?\n[ \t]++" + BARE + r"(?=[ \t\r]*+(?:\n|\Z))", re.ASCII)
+# `name=value` at the end of an unquoted value or of a part of it
+INNER = re.compile(NAME + r"=([^=&]++=*+)(?=&|\Z)", re.ASCII)
+TYPES = {"str", "string", "bytes", "char", "text", "any", "object", "auto"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 # How surely a part of a name marks its value as a credential.
@@ -68,27 +85,50 @@ def literal_weight(literal: str) -> float:
     return min(1.0, bits / 40)
 
 
+def assignments(text: str) -> Iterator[tuple[list[str], tuple[int, int], bool]]:
+    """``(names, span, quoted)`` for every value and the names it is assigned to, in order."""
+    at = 0
+    while target := TARGET.search(text, at):
+        names, at = [target[1]], target.end()
+        while True:
+            value = QUOTED.match(text, at)
+            if value and not (value[4] and "\n" in value[1]):
+                yield names, value.span(3), True
+                at = value.end(3) + 1
+                break
+            if link := LINK.match(text, at):
+                if text[link.end(3)] == "=" and text[link.end()].isspace():  # perhaps the padding of a value
+                    yield names[:], (link.start(2), link.end()), False
+                if not link[1] and not link[3] and link[2].lower() not in TYPES:
+                    names.append(link[2])
+                at = link.end()
+                continue
+            value = (text[at - 1] == ":" and BELOW.match(text, at)) or UNQUOTED.match(text, at)
+            if value:
+                yield names, value.span(1), False
+                for inner in INNER.finditer(text, *value.span(1)):
+                    yield [inner[1]], inner.span(2), False
+                at = value.end()
+            break
+
+
 def assigned_literals(text: str, least: float = 0.35) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
-    Only lines with an assignment are read. A bare value that names an earlier
-    constant stands for that constant's literal; any other bare value is a
-    literal itself, as in configuration files.
+    A literal counts for every name before it, as in ``a = b = "..."``, with or
+    without types, and may stand on a later line. A bare value that names an
+    earlier constant stands for that constant's literal; any other bare value
+    is a literal itself, as in configuration files.
     """
     constants: dict[str, tuple[int, int]] = {}
     found = set()
-    start = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for pair in PAIR.finditer(line):
-                group = next(g for g in (2, 3, 4) if pair[g] is not None)
-                span = (start + pair.start(group), start + pair.end(group))
-                if group == 4:
-                    span = constants.get(pair[4], span)
-                constants[pair[1]] = span
-                if name_weight(pair[1]) * literal_weight(text[span[0] : span[1]]) >= least:
-                    found.add(span)
-        start += len(line) + 1
+    for names, span, quoted in assignments(text):
+        if not quoted:
+            span = constants.get(text[span[0] : span[1]], span)
+        constants.update(dict.fromkeys(names, span))
+        weight = max(map(name_weight, names))
+        if weight and weight * literal_weight(text[span[0] : span[1]]) >= least:
+            found.add(span)
     return sorted(found)
 
 

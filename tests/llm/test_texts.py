@@ -83,3 +83,21 @@ def test_secrets_follow_constants_to_sensitive_names():
     assert spans == [("literal", "hG7fk29dLqpz"), ("assign", 'token = "abcdef')]
     assert S.redact('é password = "abcdefgh" ok') == 'é [secret]" ok'
     assert S.find_secrets(None) == [] and S.redact(None) is None
+
+
+def test_secrets_are_found_in_all_forms_of_assignment():
+    # Made-up credentials for the test.
+    secret = "hG7fk29dLqpz"
+    forms = [
+        'api_pwd: str = "%s"', 'let pwd: &str = "%s";', "let pwd: &'static str = \"%s\";", 'pwd: Optional[str] = "%s"',
+        'const pwd: string | null = "%s"', 'var pwd string = "%s"', 'char pwd[] = "%s";', 'db_pwd = PW = "%s"', 'x = db_pwd = %s',
+        "note: db_pwd = '%s'", "aws_pwd=/%s", "pwd =\n    '%s'", 'pwd = (\n    b"%s"\n)', 'pwd\n  = "%s"', "pwd:\n  %s\n", "pwd=\\\n  %s",
+        "x=pwd=%s", 'pwd = """%s"""', 'items:\n  "pwd": "%s"', 'PW = K = "%s"\npwd = K', "pwd=%s= 'other text'", "pwd: %s=\n'k': 1",
+    ]
+    for form in forms:
+        text = form % secret
+        assert secret in "".join(text[a:b] for _, a, b in S.find_secrets(text)), form
+        assert secret not in S.redact(text), form
+    assert secret not in S.redact('password: string = "%s"' % secret)
+    for text in ['colour: str = "%s"\ndef f(pwd: str): pass' % secret, "pwd://%s" % secret, 'pwd == "%s"' % secret, 'x = "pwd: %s"' % secret]:
+        assert S.find_secrets(text) == [], text
