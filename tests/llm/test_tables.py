@@ -103,3 +103,15 @@ def test_audit_finds_each_damaged_record(spark):
     places = {(r.archive, r.offset): r.page_id for r in records.collect()}
     found = A.find_damage(A.hash_tree(records), A.hash_tree(copy)).collect()
     assert {(places[r.archive, r.offset], r.damage) for r in found} == {(50, "missing"), (200, "changed")}
+
+
+def test_audit_takes_moved_records_for_intact(spark):
+    pages = [(i, f"http://a/{i}", hashlib.sha256(b"%d" % i).hexdigest() * 40) for i in range(200)] + [(200, None, None)] * 2
+    records = A.archive_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), pages_per_archive=120)
+    # Damaged on purpose: neighbours lost and cut short, one of two equal records lost.
+    copy = records.where("page_id not in (50, 130)").selectExpr("archive", "offset", "page_id", "if(page_id in (51, 70), left(record, 300), record) record")
+    last = records.where("page_id = 200").agg({"offset": "max"}).first()[0]
+    copy = A.laid_out(copy.where(f"page_id != 200 or offset != {last}"), "offset")
+    places = {(r.archive, r.offset): r.page_id for r in records.collect()}
+    found = A.find_damage(A.hash_tree(records), A.hash_tree(copy)).collect()
+    assert sorted((places[r.archive, r.offset], r.damage) for r in found) == [(50, "missing"), (51, "changed"), (70, "changed"), (130, "missing"), (200, "missing")]
