@@ -81,27 +81,24 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def candidate_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``(id, windows)``: for each document, the item-sized windows that share a 5-gram with an item in its place."""
+    """``(id, hashed, windows)``: for each id and hash of a text, the item-sized windows that share a 5-gram with an item in its place."""
     grams = items.select("n_words", F.posexplode("item_grams").alias("item_at", "gram")).distinct()
     if grams.count() <= BROADCAST_GRAMS:
         grams = F.broadcast(grams)
-    places = documents.select(F.col("doc_id").alias("id"), F.posexplode(grams_of(words_of(F.col("text")))).alias("at", "gram"))
+    places = documents.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hashed"), F.posexplode(grams_of(words_of(F.col("text")))).alias("at", "gram"))
     window = F.struct(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"), "n_words")
-    return places.join(grams, "gram").groupBy("id").agg(F.collect_set(window).alias("windows"))
+    return places.join(grams, "gram").groupBy("id", "hashed").agg(F.collect_set(window).alias("windows"))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
-    """``(doc_id, item_id, start_word, n_words, distance, similarity)`` for every item found in a document.
-
-    One row per document and item, at the window where they are most alike,
-    the first of equals. Rows that repeat an id count as one document.
-    """
+def matches(documents: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, text_hash, item_id, start, n_words, distance, similarity)`` for every window that holds an item."""
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     items = benchmark_items(benchmark)
     found = candidate_windows(documents, items)
-    texts = documents.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("id")))
-    windows = texts.select("doc_id", words_of(F.col("text")).alias("words"), F.explode("windows").alias("w"))
+    texts = documents.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hashed")))
+    windows = texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words"), F.explode("windows").alias("w"))
     part = F.slice("words", F.col("w.start") + 1, F.col("w.n_words"))
-    windows = windows.select("doc_id", "w.start", "w.n_words", grams_of(part).alias("grams")).where("size(grams) > 0")
+    windows = windows.select("doc_id", "text_hash", "w.start", "w.n_words", grams_of(part).alias("grams")).where("size(grams) > 0")
     windows = stored(windows.withColumn("hash", simhash(F.col("grams"))), "windows")
 
     near = documents.sparkSession.range(2**16).where(F.bit_count("id") <= RADIUS // 4).select(F.col("id").alias("flips"))
@@ -115,15 +112,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.75)
     distance = F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash")))
     pairs = pairs.withColumn("distance", distance).where(F.col("distance") <= RADIUS)
     pairs = pairs.withColumn("similarity", similarity(F.col("grams"), F.col("item_grams"))).where(F.col("similarity") >= least)
+    return pairs.select("doc_id", "text_hash", "item_id", "start", "n_words", "distance", "similarity")
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
+    """``(doc_id, item_id, start_word, n_words, distance, similarity)`` for every item found in a document.
+
+    One row per document and item, at the window where they are most alike,
+    the first of equals. Rows that repeat an id count as one document.
+    """
+    pairs = matches(documents, benchmark, least)
     best = F.max_by(F.struct("start", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     leaks = pairs.groupBy("doc_id", "item_id").agg(best)
     return leaks.select("doc_id", "item_id", F.col("best.start").alias("start_word"), "best.n_words", "best.distance", "best.similarity")
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item, with the columns they came with."""
-    leaked = find_leaks(documents, benchmark, **options).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
+    """The documents that hold no benchmark item, with the columns they came with.
+
+    Texts under one id, or under none, are judged one by one.
+    """
+    leaked = matches(documents, benchmark, least).select(F.col("doc_id").alias("leaked_id"), "text_hash").distinct()
+    same = documents["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(documents["text"]) == leaked["text_hash"])
+    return documents.join(leaked, same, "left_anti")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

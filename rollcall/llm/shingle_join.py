@@ -101,7 +101,7 @@ def band_keys(grams: np.ndarray) -> np.ndarray:
 
 
 def signed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``key`` of the n-gram set and its ``bands``, one row per document."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` of the n-gram set and its ``bands``, one row per document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,11 +114,12 @@ def signed(documents: DataFrame) -> DataFrame:
                     bands.append(band_keys(grams))
             offsets = np.append(0, np.cumsum(np.array(sizes, np.int64) > 0) * BANDS).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands)))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "key", "bands"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n_shingles", "key", "bands"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(sign, "doc_id long, n_shingles long, key long, bands array<long>")
+    text = F.col("text").cast("string")
+    rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    return rows.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, key long, bands array<long>")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -213,6 +214,11 @@ def join_similar(documents: DataFrame, block: int = 1024) -> DataFrame:
     of a set count once). Repeated rows and ids are kept; a null id joins its
     component like any other.
     """
+    return join_texts(documents, block).drop("text_hash")
+
+
+def join_texts(documents: DataFrame, block: int = 1024) -> DataFrame:
+    """The rows of ``join_similar`` with ``text_hash``, which tells texts under a repeated id apart."""
     rows = stored(signed(documents), "signed")
     classes = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     classes = stored(classes, "classes")
@@ -239,18 +245,20 @@ def join_similar(documents: DataFrame, block: int = 1024) -> DataFrame:
     named = named.join(smallest, "component").select("key", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     result = rows.drop("bands").join(named, "key", "left")
     own = F.coalesce("component_id", "doc_id").alias("component_id")
-    return result.select("doc_id", "n_shingles", own, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return result.select("doc_id", "text_hash", "n_shingles", own, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one(documents: DataFrame, **options) -> DataFrame:
     """The first document of every component, with the columns it came with.
 
     Documents without words have no component and all stay, as do rows with a
-    null id. Rows that repeat the id of a kept document stay with it.
+    null id. Rows that repeat the id of a kept document stay with it, and other
+    texts under the id of a dropped one are judged on their own.
     """
-    joined = join_similar(documents, **options)
-    dropped = joined.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    joined = join_texts(documents, **options)
+    dropped = joined.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id"), "text_hash")
+    same = (documents["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(documents["text"].cast("string")) == dropped["text_hash"])
+    return documents.join(dropped, same, "left_anti")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,13 @@ def test_audit_takes_moved_records_for_intact(spark):
     places = {(r.archive, r.offset): r.page_id for r in records.collect()}
     found = A.find_damage(A.hash_tree(records), A.hash_tree(copy)).collect()
     assert sorted((places[r.archive, r.offset], r.damage) for r in found) == [(50, "missing"), (51, "changed"), (70, "changed"), (130, "missing"), (200, "missing")]
+
+
+def test_texts_under_one_id_are_dropped_one_by_one(spark):
+    item, other, clean = (" ".join(f"{c}{i}" for i in range(40)) for c in "qrs")
+    rows = [(None, item), (None, clean), (5, "x " + item), (5, other), (6, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {tuple(r) for r in D.drop_leaks(table, benchmark).collect()} == {(None, clean), (5, other), (6, None)}
+    copies = spark.createDataFrame([(1, item), (2, item), (2, clean)], "doc_id bigint, text string")
+    assert {tuple(r) for r in J.keep_one(copies).collect()} == {(1, item), (2, clean)}
