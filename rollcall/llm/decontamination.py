@@ -8,9 +8,10 @@ up to ``RADIUS // 4`` bits, in one of four 16-bit blocks, so no pair within the
 radius is missed. The similarity of the 5-grams themselves, weighted by how
 often each occurs, decides.
 
-Words are separated by ASCII white space and compared in lower case. Items of
-fewer than five words and null texts match nothing. All steps are DataFrame
-functions.
+Items of fewer than five words are one n-gram each and found word for word.
+
+Words are separated by ASCII white space and compared in lower case. Texts
+without words match nothing. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ def words_of(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def grams_of(words: Column) -> Column:
-    """Hashes of the word 5-grams of an array of words, in order; empty for fewer than five words."""
+def grams_of(words: Column, width: int = WORDS) -> Column:
+    """Hashes of the word n-grams of an array of words, in order; empty for fewer than ``width`` words."""
 
     def grams(words: Column) -> Column:
-        hashes = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WORDS)]))
-        return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.lit(0)))
+        hashes = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, width)]))
+        return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(0)))
 
     return bound(words, grams)
 
@@ -90,6 +91,22 @@ def candidate_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     return places.join(grams, "gram").groupBy("id", "hashed").agg(F.collect_set(window).alias("windows"))
 
 
+def short_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """The rows of ``matches`` for items of fewer than five words; None if there are none."""
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    items = stored(items.where(F.col("n_words").between(1, WORDS - 1)), "short-items")
+    found = None
+    for width, count in sorted(map(tuple, items.groupBy("n_words").count().collect())):  # at most four rows
+        grams = items.where(F.col("n_words") == width).select("item_id", "n_words", F.get(grams_of(F.col("words"), width), F.lit(0)).alias("gram"))
+        if count <= BROADCAST_GRAMS:
+            grams = F.broadcast(grams)
+        places = documents.select("doc_id", "text_hash", F.posexplode(grams_of(words_of(F.col("text")), width)).alias("start", "gram"))
+        rows = places.join(grams, "gram").groupBy("doc_id", "text_hash", "item_id", "n_words").agg(F.min("start").alias("start"))
+        rows = rows.select("doc_id", "text_hash", "item_id", "start", "n_words", F.lit(0).alias("distance"), F.lit(1.0).alias("similarity"))
+        found = found.union(rows) if found else rows
+    return found
+
+
 def matches(documents: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
     """``(doc_id, text_hash, item_id, start, n_words, distance, similarity)`` for every window that holds an item."""
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -112,7 +129,9 @@ def matches(documents: DataFrame, benchmark: DataFrame, least: float) -> DataFra
     distance = F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash")))
     pairs = pairs.withColumn("distance", distance).where(F.col("distance") <= RADIUS)
     pairs = pairs.withColumn("similarity", similarity(F.col("grams"), F.col("item_grams"))).where(F.col("similarity") >= least)
-    return pairs.select("doc_id", "text_hash", "item_id", "start", "n_words", "distance", "similarity")
+    pairs = pairs.select("doc_id", "text_hash", "item_id", "start", "n_words", "distance", "similarity")
+    short = short_matches(documents, benchmark)
+    return pairs.union(short) if short else pairs
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:

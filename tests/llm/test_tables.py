@@ -125,3 +125,12 @@ def test_texts_under_one_id_are_dropped_one_by_one(spark):
     assert {tuple(r) for r in D.drop_leaks(table, benchmark).collect()} == {(None, clean), (5, other), (6, None)}
     copies = spark.createDataFrame([(1, item), (2, item), (2, clean)], "doc_id bigint, text string")
     assert {tuple(r) for r in J.keep_one(copies).collect()} == {(1, item), (2, clean)}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    rows = [(1, "a b TOO short z too short"), (2, "too  long"), (3, "yes"), (4, None), (5, "one two three four")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, "Too short"), (8, "yes"), (9, " "), (10, "one two three four")], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id, r.start_word, r.n_words, r.similarity) for r in D.find_leaks(table, benchmark).collect()}
+    assert got == {(1, 7, 2, 2, 1.0), (3, 8, 0, 1, 1.0), (5, 10, 0, 4, 1.0)}
+    assert {r.doc_id for r in D.drop_leaks(table, benchmark).collect()} == {2, 4}
