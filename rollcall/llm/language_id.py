@@ -1,9 +1,10 @@
 """Language identification: sparse multinomial regression on TF-IDF character n-grams.
 
 Document frequencies of the n-grams come from all labelled documents. The model
-is fitted on a sample of about ``per_language`` documents of each language,
-chosen by hash, so its size does not follow the corpus; a fifth of the sample
-sets the temperature of the probabilities.
+is fitted on a sample of at most ``per_language`` documents of each language,
+chosen by a hash of id and text, so its size does not follow the corpus and
+copies of a text are chosen one by one; a fifth of the sample sets the
+temperature of the probabilities.
 
 Words are runs of letters in lower case. A text that is null or has no letter
 is ``und`` with score 0, and so is every text if no document has a label.
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,25 +54,32 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
-def train(labelled: DataFrame, per_language: int = 1000) -> tuple[LinearModel | None, list[str]]:
-    """A model and its languages from ``(text, lang)``. Rows without text or language are left out."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return None, []
-    weights = inverse_frequencies(labelled)
+def training_rows(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """``(place, lang, buckets, shares)`` of at most ``per_language`` rows of each language; ``sizes`` has the rows of each."""
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(per_language / n)) for lang, n in sizes.items()])
-    place = F.pmod(F.xxhash64("text", "lang"), F.lit(2**30)) / 2**30
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) / 2**30
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(letters_of(text.as_py())) for text in batch.column("text")]
             buckets, shares = pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([s for _, s in found], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), buckets, shares], names=["lang", "buckets", "shares"])
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("lang"), buckets, shares], names=["place", "lang", "buckets", "shares"])
+
+    rows = labelled.select(place.alias("place"), "text", "lang").where(F.col("place") < share)
+    rows = rows.mapInArrow(featurize, "place double, lang string, buckets array<int>, shares array<float>")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
 
-    sample = labelled.where(place < share).mapInArrow(featurize, "lang string, buckets array<int>, shares array<float>")
-    table = sample.toArrow().sort_by("lang")
+
+def train(labelled: DataFrame, per_language: int = 1000) -> tuple[LinearModel | None, list[str]]:
+    """A model and its languages from ``(doc_id, text, lang)``. Rows without text or language are left out."""
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return None, []
+    weights = inverse_frequencies(labelled)
+    table = training_rows(labelled, sizes, per_language).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
     targets = np.eye(len(languages))[[languages.index(lang) for lang in table["lang"].to_pylist()]]
     held = np.arange(len(rows)) % 5 == 4

@@ -6,8 +6,9 @@ over the counts of all vote patterns estimates their accuracies and gives every
 pattern a chance of being good. These soft labels train a hashed linear scorer,
 which also judges the documents that the rules leave open.
 
-The votes of all documents are counted; the scorer is fitted on a sample of
-about ``sample_size`` documents chosen by hash. A null text counts as empty.
+The votes of all documents are counted; the scorer is fitted on a sample of at
+most ``sample_size`` documents chosen by a hash of id and text, so copies of a
+text are chosen one by one. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -89,21 +90,27 @@ def words_of(text: str | None) -> str:
     return " ".join((text or "").split())
 
 
-def train_scorer(labelled: DataFrame, sample_size: int = 4000) -> LinearModel | None:
-    """A scorer of texts from ``(text, weak_label)``; None for an empty table."""
-    total = labelled.count()
-    if not total:
-        return None
-    chosen = F.pmod(F.xxhash64("text"), F.lit(2**30)) < int(2**30 * min(1.0, sample_size / total))
+def training_rows(labelled: DataFrame, total: int, sample_size: int) -> DataFrame:
+    """``(place, weak_label, buckets, shares)`` of at most ``sample_size`` of the ``total`` rows."""
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)).alias("place")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(words_of(text.as_py())) for text in batch.column("text")]
             buckets, shares = pa.array([b for b, _ in found], pa.list_(pa.int32())), pa.array([s for _, s in found], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("weak_label"), buckets, shares], names=["weak_label", "buckets", "shares"])
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("weak_label"), buckets, shares], names=["place", "weak_label", "buckets", "shares"])
+
+    rows = labelled.select(place, "text", "weak_label").where(F.col("place") < int(2**30 * min(1.0, sample_size / total)))
+    rows = rows.mapInArrow(featurize, "place long, weak_label double, buckets array<int>, shares array<float>")
+    return rows.orderBy("place").limit(sample_size)
 
-    rows = labelled.where(chosen).select("text", "weak_label").mapInArrow(featurize, "weak_label double, buckets array<int>, shares array<float>")
-    table = rows.toArrow()
+
+def train_scorer(labelled: DataFrame, sample_size: int = 4000) -> LinearModel | None:
+    """A scorer of texts from ``(doc_id, text, weak_label)``; None for an empty table."""
+    total = labelled.count()
+    if not total:
+        return None
+    table = training_rows(labelled, total, sample_size).toArrow()
     good = table["weak_label"].to_numpy()
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
     targets, held = np.stack([1 - good, good], 1), np.arange(len(rows)) % 5 == 4

@@ -7,9 +7,11 @@ import pytest
 
 from rollcall.llm import archive_fixity as A
 from rollcall.llm import decontamination as D
+from rollcall.llm import language_id as L
 from rollcall.llm import quality_rules as Q
 from rollcall.llm import reply_trees as R
 from rollcall.llm import shingle_join as J
+from rollcall.llm import weak_labels as W
 from rollcall.llm.components import connected_components
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, kept boolean"
@@ -134,3 +136,13 @@ def test_short_items_are_found_word_for_word(spark):
     got = {(r.doc_id, r.item_id, r.start_word, r.n_words, r.similarity) for r in D.find_leaks(table, benchmark).collect()}
     assert got == {(1, 7, 2, 2, 1.0), (3, 8, 0, 1, 1.0), (5, 10, 0, 4, 1.0)}
     assert {r.doc_id for r in D.drop_leaks(table, benchmark).collect()} == {2, 4}
+
+
+def test_samples_take_copies_one_by_one_and_keep_their_size(spark):
+    rows = [(i, "the same text", "aa", 0.5) for i in range(400)] + [(i, f"text {i}", "bb", 0.5) for i in range(400, 600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, weak_label double")
+    sizes = {r.lang: r["count"] for r in L.training_rows(table, {"aa": 400, "bb": 200}, 60).groupBy("lang").count().collect()}
+    assert set(sizes) == {"aa", "bb"} and all(30 < n <= 60 for n in sizes.values())
+    assert 50 < W.training_rows(table, 600, 100).count() <= 100
+    repeated = spark.createDataFrame(rows[:1] * 500, table.schema)
+    assert W.training_rows(repeated, 100, 100).count() == 100
