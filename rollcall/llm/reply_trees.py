@@ -47,9 +47,10 @@ def branch_paths(messages: DataFrame) -> DataFrame:
     """``(tree, leaf, message, back)``: every message from each leaf up to its root, ``back`` steps from the leaf.
 
     A parent that is not in the tree counts as none. Messages under a circle of
-    replies have no root and are left out.
+    replies have no root and are left out. A null tree is a tree like any other.
     """
-    nodes = messages.select("tree", "message", "parent")
+    # In a struct a null equals a null, so plain joins keep it.
+    nodes = messages.select(F.struct("tree").alias("tree"), "message", "parent")
     known = nodes.select("tree", F.col("message").alias("parent")).distinct()
     jump = stored(nodes.join(known, ["tree", "parent"]).select("tree", "message", F.col("parent").alias("up")), "replies")
     jumps = [jump]
@@ -67,7 +68,7 @@ def branch_paths(messages: DataFrame) -> DataFrame:
         above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("message"), (F.col("back") + 2**level).alias("back")))
         both = paths.join(jump, ["tree", "message"], "left").select("tree", "leaf", F.explode(F.array_compact(F.array(here, above))).alias("at"))
         paths = both.select("tree", "leaf", "at.message", "at.back")
-    return paths
+    return paths.select("tree.tree", "leaf", "message", "back")
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -80,7 +81,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     in the whole text and in its turn, and its length.
     """
     paths = stored(branch_paths(messages), "paths")
-    rows = paths.join(messages.select("tree", "message", "role", "text", "score"), ["tree", "message"])
+    rows = paths.withColumn("tree", F.struct("tree")).join(messages.select(F.struct("tree").alias("tree"), "message", "role", "text", "score"), ["tree", "message"])
     ranked = rows.groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
     chosen = ranked.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
@@ -98,7 +99,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_mask"),
     )
     text = F.array_join(F.col("turns.text"), "").alias("text")
-    return chosen.join(texts, ["tree", "leaf"]).select("tree", "branch", "score", text, "loss_mask")
+    return chosen.join(texts, ["tree", "leaf"]).select("tree.tree", "branch", "score", text, "loss_mask")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

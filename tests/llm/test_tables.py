@@ -146,3 +146,10 @@ def test_samples_take_copies_one_by_one_and_keep_their_size(spark):
     assert 50 < W.training_rows(table, 600, 100).count() <= 100
     repeated = spark.createDataFrame(rows[:1] * 500, table.schema)
     assert W.training_rows(repeated, 100, 100).count() == 100
+
+
+def test_a_null_conversation_is_formatted_like_others(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "yes")]
+    got = R.conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in got} == {(None, 2, 5), (1, 1, 0)}
