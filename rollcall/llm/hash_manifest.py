@@ -176,7 +176,8 @@ def manifest(leaves: DataFrame) -> DataFrame:
     Adds ``subroot``, the root of the row's source, ``root``, the same for all rows, and ``steps``, the
     witness from the leaf to the root: for each level what stands before and after the node in its run.
     """
-    rows = witnessed(leaves.withColumnsRenamed({"source": "tree", "leaf": "hash"}), ["doc_id", "hash"])
+    leaves = stored(leaves.withColumnsRenamed({"source": "tree", "leaf": "hash"}), "leaves")
+    rows = witnessed(leaves, ["doc_id", "hash"])
     rows = stored(rows.withColumnsRenamed({"tree": "source", "hash": "leaf", "root": "subroot"}), "sources")
     sources = rows.select("source", F.col("subroot").alias("hash")).distinct()
     upper = witnessed(sources.select(F.lit(0).alias("tree"), "source", "hash"), ["source"])
