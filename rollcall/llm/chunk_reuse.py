@@ -32,7 +32,9 @@ from rollcall.llm.tables import read, utf8_values
 
 CHUNK_BITS = 9  # a cut every 512 bytes on average
 BYTES_AT_ONCE = 2**20  # bytes hashed together
-KNOWN_BYTES = 2**25  # text whose ids a worker process keeps
+# Memory that a worker process spends on words and on chunks it knows; up to twice as much between two clean-ups.
+WORD_MEMORY, CHUNK_MEMORY = 2**27, 2**25
+ENTRY_BYTES = 200  # what a remembered key takes beside its own bytes
 BYTE_VALUES = np.random.default_rng(32).integers(0, 2**32, 256, np.uint32)
 BORDERS = re.compile(rb"(\S*)\s(?:(.*)\s)?(\S*)", re.DOTALL)
 # Words without the ASCII marks around them, but for apostrophes, which may belong to them.
@@ -67,9 +69,9 @@ class Recent(dict):
     def __contains__(self, key: object) -> bool:
         return dict.__contains__(self, key) or key in self.older
 
-    def keep(self, key: bytes, value) -> None:
+    def keep(self, key: bytes, value, extra: int = 0) -> None:
         self[key] = value
-        self.size += len(key)
+        self.size += len(key) + extra + ENTRY_BYTES
 
     def tidy(self) -> None:
         """Call between two texts, when no key is awaited."""
@@ -93,8 +95,8 @@ class ChunkEncoder:
         capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.ignores_case = self.ids(" ".join(capitals)).tolist() == self.ids(" ".join(capitals.lower())).tolist()
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.words = Recent(KNOWN_BYTES)
-        self.chunks = Recent(KNOWN_BYTES)
+        self.words = Recent(WORD_MEMORY)
+        self.chunks = Recent(CHUNK_MEMORY)
 
     def ids(self, text: str) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -127,7 +129,7 @@ class ChunkEncoder:
             self.learn(list(unknown))
         for chunk, (head, inner, tail) in fresh.items():
             ids = None if inner is None else b"".join(map(self.words.__getitem__, inner))
-            self.chunks.keep(chunk, (head, ids, tail))
+            self.chunks.keep(chunk, (head, ids, tail), len(ids or b""))
         parts, join = [], []
         for chunk in chunks:
             head, ids, tail = self.chunks[chunk]
