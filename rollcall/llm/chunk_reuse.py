@@ -33,7 +33,7 @@ from rollcall.llm.tables import read, utf8_values
 CHUNK_BITS = 9  # a cut every 512 bytes on average
 BYTES_AT_ONCE = 2**20  # bytes hashed together
 # Memory that a worker process spends on words and on chunks it knows; up to twice as much between two clean-ups.
-WORD_MEMORY, CHUNK_MEMORY = 2**27, 2**25
+WORD_MEMORY, CHUNK_MEMORY = 2**26, 2**24
 ENTRY_BYTES = 200  # what a remembered key takes beside its own bytes
 BYTE_VALUES = np.random.default_rng(32).integers(0, 2**32, 256, np.uint32)
 BORDERS = re.compile(rb"(\S*)\s(?:(.*)\s)?(\S*)", re.DOTALL)
