@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.tables import read, utf8_values
+from rollcall.llm.tables import read, stored, utf8_values
 
 CHUNK_BITS = 9  # a cut every 512 bytes on average
 BYTES_AT_ONCE = 2**20  # bytes hashed together
@@ -194,7 +194,7 @@ def decode_ids(tokenizer_file: str):
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every document of the table folder, decodes the ids and describes both."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = read(spark, root, "documents").select("doc_id", encode_texts(file)("text").alias("ids"))
+    encoded = stored(read(spark, root, "documents").select("doc_id", encode_texts(file)("text").alias("ids")), "ids")
     decoded = encoded.select("doc_id", "ids", decode_ids(file)("ids").alias("text"))
     return decoded.select(
         "doc_id",
