@@ -172,7 +172,13 @@ def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
     The body is decoded once to the envelope type and parsed once to a
     VARIANT (for the JSON types of string fields and for strict syntax); the
     checks read those two values. ``envelope`` is meaningful for good rows only.
+
+    The result comes out of a generator, which Catalyst never merges with the
+    steps after it, so a body is decoded once however many columns and filters
+    read it. A body may repeat a key; the last value counts, for which the
+    session's ``spark.sql.variant.allowDuplicateKeys`` is turned on.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def checked(both: Column) -> Column:
         e, v = both["e"], both["v"]
@@ -184,7 +190,7 @@ def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
     both = F.struct(
         F.from_json(F.col("body"), CHECKED_ENVELOPE, JSON_OPTIONS).alias("e"), whole_json(F.col("body")).alias("v")
     )
-    return raw.withColumn("_decoded", bind(both, checked)).select(*raw.columns, "_decoded.reason", "_decoded.envelope")
+    return raw.select(*raw.columns, F.inline(F.array(bind(both, checked))))
 
 
 def parse_responses(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -202,9 +208,17 @@ def parse_responses(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def split_responses(raw: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(good, rejected)``: good rows with their envelope, rejected rows with body and reason."""
-    d = decode(raw, strict)
-    good = d.where(F.col("reason").isNull()).drop("reason")
-    rejected = d.where(F.col("reason").isNotNull()).select("request_no", "status", "body", "reason")
+    return split_decoded(decode(raw, strict))
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_responses`` of rows from ``decode``.
+
+    A job that writes both parts stores the decoded rows first, so that the
+    second write reads them instead of decoding again.
+    """
+    good = decoded.where(F.col("reason").isNull()).drop("reason")
+    rejected = decoded.where(F.col("reason").isNotNull()).select("request_no", "status", "body", "reason")
     return good, rejected
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import responses as RS
+from rollcall.plans.crawl import save_decoded
 from rollcall.session import scratch_path
+from rollcall.sources import fs
 from rollcall.sources.sinks import run_millis, shard_name, write_table
 from rollcall.sources.tables import API_RESPONSES, read_table, spread
 
@@ -56,16 +58,23 @@ def fetch_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_response_bodies(spark: SparkSession, root: str, out_root: str | None = None, files: int = 32) -> DataFrame:
-    """Decode stored responses, write good users as a new shard and rejects beside it.
+    """Decode stored responses, write good users as a new shard and rejects beside it; the new shard read back."""
+    return spark.read.parquet(store_responses(spark, _raw(spark, root), out_root or scratch_path(spark, "ingest"), files))
 
-    Returns the new shard read back. The rejected rows (request, status,
-    body, reason) go to ``rejected_{millis}`` in the same folder.
+
+def store_responses(spark: SparkSession, raw: DataFrame, out_root: str, files: int = 32) -> str:
+    """Store the users of good responses as a new shard in ``out_root``; returns its path.
+
+    The shard is named after the ids asked for, so that shard scans of the
+    folder find it. Rejected responses (request, status, body, reason) go to
+    ``rejected_{millis}`` beside it.
     """
-    out_root = (out_root or scratch_path(spark, "ingest")).rstrip("/")
-    stamp = run_millis()
-    good, rejected = RS.split_responses(_raw(spark, root))
-    bounds = _raw(spark, root).agg(F.min(F.array_min("user_ids")), F.max(F.array_max("user_ids"))).first()
+    out_root, stamp = out_root.rstrip("/"), run_millis()
+    decoded = f"{out_root}/_decoded_{stamp}"
+    rows, rejected = save_decoded(raw, decoded)
+    bounds = spark.read.parquet(decoded).agg(F.min(F.array_min("user_ids")), F.max(F.array_max("user_ids"))).first()
     shard = f"{out_root}/{shard_name(bounds[0] or 0, bounds[1] or 0, stamp)}"
-    write_table(RS.clean_users(good), shard, files)
+    write_table(rows, shard, files)
     write_table(rejected, f"{out_root}/rejected_{stamp}", files)
-    return spark.read.parquet(shard)
+    fs.delete(spark, decoded)
+    return shard

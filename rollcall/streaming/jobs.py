@@ -19,7 +19,9 @@ from rollcall.operators import responses as RS
 from rollcall.operators.reports import photo_year
 from rollcall.plans import SNAPSHOT_AS_OF
 from rollcall.session import scratch_path
-from rollcall.sources import labels
+from rollcall.sources import fs, labels
+from rollcall.sources.shards import SHARD_GLOB, scan_shards
+from rollcall.sources.sinks import run_millis, shard_name
 from rollcall.sources.tables import ACCOUNT_SHARDS, API_RESPONSES, read_table, table_path
 
 
@@ -127,26 +129,37 @@ def stream_photos_per_year(spark: SparkSession, root: str, work: str | None = No
 
 
 def stream_ingest_responses(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Decode responses as they arrive; append good users to a shard table.
+    """Decode responses as they arrive; append good users as shards to a folder that shard scans read.
 
-    Every micro-batch writes its good rows to ``shard/epoch={n}`` and its
-    rejects (with reasons) to ``rejected/epoch={n}``, replacing what a
-    replay of the same batch wrote before. No watermark is used: late
+    Every micro-batch writes its good rows to ``shards/data_{n}_{n}_{millis}``
+    and its rejects (with reasons) to ``rejected/batch={n}``, ``n`` being the
+    batch's number. The stamp counts on from the start of the first run, so a
+    replay of a batch replaces what it wrote before. No watermark is used: late
     responses are processed like any other.
     """
     work = _work(spark, work, "stream-ingest")
     schema = read_table(spark, root, API_RESPONSES).schema
     raw = read_stream(spark, table_files(root, API_RESPONSES), schema, max_files)
-    shard, rejected = f"{work}/shard", f"{work}/rejected"
+    started = first_start(spark, work)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
-        good, bad = RS.split_responses(df)
-        RS.clean_users(good).write.mode("overwrite").parquet(f"{shard}/epoch={epoch}")
-        bad.write.mode("overwrite").parquet(f"{rejected}/epoch={epoch}")
-        df.unpersist()
+        decoded = f"{work}/decoded/batch={epoch}"
+        RS.decode(df).write.mode("overwrite").parquet(decoded)
+        good, bad = RS.split_decoded(df.sparkSession.read.parquet(decoded))
+        shard = f"{work}/shards/{shard_name(epoch, epoch, started + epoch)}"
+        RS.clean_users(good).write.mode("overwrite").parquet(shard)
+        bad.write.mode("overwrite").parquet(f"{work}/rejected/batch={epoch}")
+        fs.delete(spark, decoded)
 
     run(raw, "append", sink, f"{work}/checkpoint")
-    from rollcall.schemas import ACCOUNT_COLUMNS
+    return scan_shards(spark, f"{work}/shards/{SHARD_GLOB}").drop("shard")
 
-    return spark.read.parquet(shard).select(*ACCOUNT_COLUMNS)
+
+def first_start(spark: SparkSession, work: str) -> int:
+    """When the job of this work folder first started, in milliseconds."""
+    marks = fs.glob(spark, f"{work}/_started_*")
+    if marks:
+        return int(marks[0].rsplit("_", 1)[1])
+    stamp = run_millis()
+    fs.touch(spark, f"{work}/_started_{stamp}")
+    return stamp

@@ -263,3 +263,19 @@ def test_error_entries_may_lack_fields_unless_strict(spark):
     raw = spark.createDataFrame([(1, 200, body)], "request_no bigint, status int, body string")
     assert RS.parse_responses(raw).first().decoded
     assert not RS.parse_responses(raw, strict=True).first().decoded
+
+
+def test_repeated_keys_are_accepted(spark):
+    # Made-up bodies that name a key twice; the last value counts.
+    body = json.dumps(BODY)
+    twice = body.replace('"id": 1,', '"id": 7, "id": 1, "x": 1, "x": "a",').replace('{"response"', '{"extra": 1, "extra": 2, "response"')
+    wrong = body.replace('"first_name": "Ann"', '"first_name": "Ann", "first_name": 5')
+    ok, users = _decode(spark, [twice, wrong])
+    assert ok == {0} and {r.id for r in users.collect()} == {1, 2}
+
+
+def test_each_body_is_decoded_once(spark, sf001):
+    good, rejected = RS.split_responses(_raw(spark, sf001))
+    for result in (RS.flatten_users(good), RS.attach_photos(good), RS.clean_names(good), rejected, RS.parse_responses(_raw(spark, sf001))):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
