@@ -217,10 +217,26 @@ def conflicting_account_types(users: DataFrame, as_of: int) -> DataFrame:
     the shuffle; only ids with more than one bit set are expanded back into
     their sorted list of codes.
     """
+    return _several_types(users, as_of).select("id", mask_codes(F.col("mask")).alias("types"))
+
+
+def _several_types(users: DataFrame, as_of: int) -> DataFrame:
+    """The type mask of every id stored with two or more types."""
     typed = users.select("id", user_type(as_of=as_of).alias("user_type"))
     masks = typed.groupBy("id").agg(F.bit_or(type_mask(F.col("user_type"))).alias("mask"))
-    several = masks.where(F.col("mask").bitwiseAND(F.col("mask") - 1) != 0)
-    return several.select("id", mask_codes(F.col("mask")).alias("types"))
+    return masks.where(F.col("mask").bitwiseAND(F.col("mask") - 1) != 0)
+
+
+def conflicting_type_summary(users: DataFrame, as_of: int) -> DataFrame:
+    """Per pair of types (``type_a`` the smaller code), the ids stored with both.
+
+    Ids are counted per mask first, so pairs are formed for at most one row
+    per combination of types.
+    """
+    masks = _several_types(users, as_of).groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
+    a = masks.select("mask", "n", F.explode(mask_codes(F.col("mask"))).alias("type_a"))
+    pairs = a.select("n", "type_a", F.explode(mask_codes(F.col("mask"))).alias("type_b")).where("type_a < type_b")
+    return pairs.groupBy("type_a", "type_b").agg(F.sum("n").cast("bigint").alias("ids"))
 
 
 def log_coverage(missing: int, present: int) -> None:

@@ -245,6 +245,56 @@ def recent_visitors_by_type_of_rows(
     )
 
 
+def count_reports(
+    users: DataFrame,
+    extended: DataFrame,
+    types: DataFrame,
+    cities: DataFrame,
+    platforms: DataFrame,
+    anchor: int = RECENT_ANCHOR,
+    days: int = RECENT_DAYS,
+) -> DataFrame:
+    """The four count reports over the extended table in one pass: ``(report, label, type, amount)``.
+
+    Each extended row names the groups it belongs to; an id's groups are
+    gathered as a set (at most one entry per group, merged before the one
+    shuffle by id), so a plain count per group is a count of distinct ids.
+    ``users`` only tells which ids were seen at or after the cutoff.
+    """
+    none = F.lit(None).cast("string")
+
+    def group(report: str, when: Column, label: Column = none, type_: Column = none) -> Column:
+        return F.when(when, F.struct(F.lit(report).alias("report"), label.alias("label"), type_.alias("type")))
+
+    listed = lookup(cities.select(F.col("city_id").cast("int").alias("city_id"), "title"))
+    named = (
+        extended.select("id", "user_type", "platform", F.col("city.id").alias("city_id"))
+        .join(lookup(types), "user_type", "left")
+        .join(listed, "city_id", "left")
+        .join(lookup(platforms), "platform", "left")
+    )
+    title, type_, platform = F.col("title"), F.col("type"), F.col("platform_name")
+    groups = F.array_compact(
+        F.array(
+            group("type_distribution", type_.isNotNull(), type_=type_),
+            group("type_by_city", type_.isNotNull() & title.isNotNull(), title, type_),
+            group("platform_distribution", platform.isNotNull(), platform),
+            group("recent_visitors_by_type", type_.isNotNull(), type_=type_),
+        )
+    )
+    seen = users.where(F.col("last_seen.time") >= F.lit(recent_cutoff(anchor, days)))
+    signals = named.select("id", groups.alias("groups"), F.lit(False).alias("recent")).unionByName(
+        seen.select("id", F.lit(None).alias("groups"), F.lit(True).alias("recent"))
+    )
+    per_id = signals.groupBy("id").agg(F.collect_set("groups").alias("groups"), F.max("recent").alias("recent"))
+    return (
+        per_id.select("recent", F.inline(F.array_distinct(F.flatten("groups"))))
+        .where(F.col("recent") | (F.col("report") != F.lit("recent_visitors_by_type")))
+        .groupBy("report", "label", "type")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("amount"))
+    )
+
+
 def type_changes(users: DataFrame, types: DataFrame, as_of: int) -> DataFrame:
     """How account types changed between the earliest and the latest crawl run.
 

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import classify as C
 from rollcall.operators import audit as A
+from rollcall.operators import missing_reasons as M
 from rollcall.operators import requests as Q
 from rollcall.operators.extend import classify_rows
 from rollcall.plans import SNAPSHOT_AS_OF
 from rollcall.session import scratch_path
-from rollcall.sources import labels
+from rollcall.sources import fs, labels
 from rollcall.sources.id_lists import write_id_list
 from rollcall.sources.sinks import run_millis
-from rollcall.sources.tables import account_shards
+from rollcall.sources.tables import API_RESPONSES, account_shards, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +82,30 @@ def duplicate_account_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.duplicate_account_ids(account_shards(spark, root))
 
 
+def explain_missing_ids(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every missing id of the crawl range with the reason why it is missing.
+
+    Ids worth asking for again (``failed`` and ``unrequested``) are also written
+    as the id list ``non-existing_{millis}`` in ``out_root``.
+    """
+    users = account_shards(spark, root)
+    start, finish = crawl_range(users)
+    out_root, stamp = (out_root or scratch_path(spark, "missing")).rstrip("/"), run_millis()
+    gaps = f"{out_root}/_gaps_{stamp}"
+    A.missing_id_ranges(users, start, finish).write.parquet(gaps)
+    explained = f"{out_root}/missing_reasons_{stamp}"
+    M.explain_missing(spark.read.parquet(gaps), spread(read_table(spark, root, API_RESPONSES))).write.parquet(explained)
+    fs.delete(spark, gaps)
+    reasons = spark.read.parquet(explained)
+    write_id_list(reasons.where(F.col("reason").isin("failed", "unrequested")), f"{out_root}/non-existing_{stamp}")
+    return reasons
+
+
+def conflicting_type_summary(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
+    """Per pair of account types, the ids stored with both."""
+    return A.conflicting_type_summary(account_shards(spark, root), as_of)
+
+
 def conflicting_account_types(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
     """Ids whose stored rows disagree on the account type."""
     return A.conflicting_account_types(account_shards(spark, root), as_of)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import reports as R
 from rollcall.operators.extend import extend_accounts
+from rollcall.operators.type_history import type_history as history_of_types
 from rollcall.plans import SNAPSHOT_AS_OF
 from rollcall.sources import labels
 from rollcall.sources.tables import account_shards
@@ -105,3 +106,8 @@ def type_changes(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) ->
 def last_seen_age(spark: SparkSession, root: str, as_of: int = SNAPSHOT_AS_OF) -> DataFrame:
     """Accounts per 30-day bucket of time since last seen."""
     return R.last_seen_age(account_shards(spark, root), as_of)
+
+
+def type_history(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per type as they stood right after every crawl run."""
+    return history_of_types(account_shards(spark, root), labels.types(spark, root))

@@ -247,3 +247,30 @@ SUPERSEDED_IDS_BY_SHARD = """WITH t AS (
 m AS (SELECT id, max(stamp) AS newest FROM t GROUP BY id)
 SELECT shard, CAST(count(*) AS BIGINT) AS ids, CAST(count(*) FILTER (WHERE stamp < newest) AS BIGINT) AS superseded_ids
 FROM t JOIN m USING (id) GROUP BY shard"""
+
+EXTENDED_TABLE_REPORTS = f"""SELECT 'type_distribution' AS report, CAST(NULL AS VARCHAR) AS label, type, amount FROM ({TYPE_DISTRIBUTION})
+UNION ALL SELECT 'type_by_city', title, type, amount FROM ({TYPE_BY_CITY})
+UNION ALL SELECT 'platform_distribution', platform_name, NULL, amount FROM ({PLATFORM_DISTRIBUTION})
+UNION ALL SELECT 'recent_visitors_by_type', NULL, type, amount FROM ({RECENT_VISITORS_BY_TYPE})"""
+
+REPORTS_BY_SHARD = EXTENDED_TABLE_REPORTS
+
+CONFLICTING_TYPE_SUMMARY = f"""WITH t AS (SELECT DISTINCT id, user_type FROM ({EXTENDED}))
+SELECT a.user_type AS type_a, b.user_type AS type_b, CAST(count(*) AS BIGINT) AS ids
+FROM t a JOIN t b ON a.id = b.id AND a.user_type < b.user_type GROUP BY 1, 2"""
+
+RUN = "CAST(regexp_extract(shard, '_([0-9]+)/?$', 1) AS BIGINT)"
+
+ACCOUNT_VERSIONS = f"""WITH v AS (
+  SELECT id, city, country, first_name, last_name, last_seen, can_access_closed, is_closed, photos, deactivated,
+    min({RUN}) AS first_run, max({RUN}) AS last_run
+  FROM account_shards GROUP BY ALL)
+SELECT *, last_run = max(last_run) OVER (PARTITION BY id) AS current FROM v"""
+
+TYPE_HISTORY = f"""WITH s AS (SELECT *, {RUN} AS stored FROM account_shards),
+r AS (SELECT DISTINCT stored AS run FROM s),
+m AS (SELECT r.run, s.id, max(s.stored) AS stored FROM r JOIN s ON s.stored <= r.run GROUP BY 1, 2),
+c AS (SELECT m.run, s.* FROM m JOIN s ON s.id = m.id AND s.stored = m.stored)
+SELECT c.run, t.type, CAST(count(DISTINCT c.id) AS BIGINT) AS amount
+FROM (SELECT run, id, {USER_TYPE.replace("1687046400", "run // 1000 - 15552000")} AS user_type FROM c) c
+JOIN type_labels t USING (user_type) GROUP BY 1, 2"""

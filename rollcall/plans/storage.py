@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators import history as H
 from rollcall.operators import snapshot as SN
 from rollcall.operators.audit import shard_stamp
 from rollcall.operators.extend import extend_accounts as extend
@@ -77,3 +78,8 @@ def latest_account_rows(spark: SparkSession, root: str, out_root: str | None = N
         return SN.read_snapshot(spark, SN.write_snapshot(SN.latest_rows(newer), f"{out_root}/snapshot"))
     path = SN.write_snapshot(SN.latest_rows(older), f"{out_root}/snapshot")
     return SN.merge_shard(spark, path, newer, f"{out_root}/work")
+
+
+def account_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every version of every account with the runs that bound it, merged into the history at ``store``."""
+    return H.merge_runs(account_shards(spark, root), store or scratch_path(spark, "history"))
