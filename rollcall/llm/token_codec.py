@@ -37,9 +37,43 @@ END_ID = 0
 STEP = 256  # ids between two checkpoints
 IDS_AT_ONCE = 2**19  # ids packed or unpacked together, but for longer documents
 KNOWN_CHARACTERS = 2**22
-# Byte-level tokens never cross the borders of these pieces: a word with the space before it, or white space.
+# Byte-level tokens never cross the borders of these pieces. A plain piece is one word of letters or one run of
+# symbols, with the space before it. Others run to the next white space and may hold several words.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ"
+SYMBOLS = r"!-&(-/:-@\[-`{-~"  # of ASCII; the apostrophe may belong to a word
+SPACE = "\u0120"  # how the vocabulary spells a space
+PLAIN = re.compile(f" ?(?:[{LETTERS}]+|[{SYMBOLS}]+)")
 # Unlike Python, the tokenizer takes the separators 1C to 1F for symbols.
-PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+PIECE = re.compile(
+    rf" ?[{LETTERS}]+(?=[{SYMBOLS}\s]|\Z)| ?[{SYMBOLS}]+(?=[{LETTERS}0-9\s]|\Z)"
+    r"| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
+)
+
+
+class KnownPieces(dict):
+    """Ids of pieces, encoded when they are first asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.size = 0
+        # The vocabulary spells bytes as visible characters: printable ones of Latin-1 as they are, the others from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = sorted(set(range(256)).difference(visible))
+        self.spelling = {byte: 0x100 + i for i, byte in enumerate(hidden)}
+
+    def ids(self, text: str) -> bytes:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if PLAIN.fullmatch(piece):  # one word, so the model's merges are all there is to do
+            spelled = piece.replace(" ", SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+            found = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+        else:
+            found = self.ids(piece)
+        self[piece] = found
+        self.size += len(piece)
+        return found
 
 
 class TextEncoder:
@@ -50,34 +84,14 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        (self.line_end,) = self.ids("\n")
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def ids(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def learn(self, pieces: set[str]) -> None:
-        """Adds the ids of all ``pieces``; words are encoded together, as lines of one text."""
-        words = [piece for piece in pieces if not piece.isspace()]
-        ids = self.ids("\n".join(words))
-        ends = np.append(np.flatnonzero(ids == self.line_end), len(ids)) * 4
-        starts, data = np.append(0, ends[:-1] + 4), ids.tobytes()
-        self.known.update(zip(words, [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]))
-        self.known.update((piece, self.ids(piece).tobytes()) for piece in pieces.difference(words))
-        self.size += sum(map(len, pieces))
+        self.known = KnownPieces(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
+        if self.known.size > KNOWN_CHARACTERS:
+            self.known = KnownPieces(self.tokenizer)
         if any(token in text for token in self.special):
-            return self.ids(text).tobytes()
-        pieces = PIECE.findall(text)
-        new = set(pieces).difference(self.known)
-        if new and self.size > KNOWN_CHARACTERS:
-            self.known, self.size, new = {}, 0, set(pieces)
-        if new:
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, pieces))
+            return self.known.ids(text)
+        return b"".join(map(self.known.__getitem__, PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -209,12 +223,12 @@ def write_ids(encoded: DataFrame, path: str) -> str:
     counts = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts = counts.toArrow()  # one row per id of the vocabulary
     ids, n = counts["id"].to_numpy(), counts["n"].to_numpy()
-    lengths = code_lengths(n) if len(n) else n
+    lengths = code_lengths(n) if len(n) else n.astype(np.int64)
     table = encoded.sparkSession.createDataFrame(pa.table({"id": ids.astype(np.int64), "bits": lengths.astype(np.int64)}))
     table.coalesce(1).write.parquet(f"{path}/lengths")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(ids, lengths)
+        code = Code(ids, lengths) if len(ids) else None
         for batch in stretches(batches, lambda batch: pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False) // 4):
             values = [v.as_py() for v in batch.column("ids")]
             counts = np.array([len(v) // 4 for v in values])
@@ -231,7 +245,8 @@ def write_ids(encoded: DataFrame, path: str) -> str:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before, pa.int64())], names=[*batch.schema.names, "before"])
 
     schema = "doc_id long, n_ids long, checkpoints array<long>, payload binary"
-    rows = encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(pack, schema)
+    # Stored, because dealing rows by range reads them twice.
+    rows = stored(encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(pack, schema), "packed")
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "payload").mapInArrow(number, schema + ", before long")
     rows.select(F.spark_partition_id().alias("part"), "doc_id", "before", "n_ids", "checkpoints", "payload").write.parquet(f"{path}/blocks")
     return path

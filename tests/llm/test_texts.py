@@ -101,3 +101,20 @@ def test_secrets_are_found_in_all_forms_of_assignment():
     assert secret not in S.redact('password: string = "%s"' % secret)
     for text in ['colour: str = "%s"\ndef f(pwd: str): pass' % secret, "pwd://%s" % secret, 'pwd == "%s"' % secret, 'x = "pwd: %s"' % secret]:
         assert S.find_secrets(text) == [], text
+
+
+def test_stored_ids_read_back(spark, scratch):
+    texts = ["one two", "", None, "one two", "three, don't\n\n  " * 900, "é中 \x1c½"]
+    rows = [(7, texts[0]), (3, texts[1]), (5, texts[2]), (9, texts[3]), (1, texts[4]), (None, texts[5])]
+    encode = C.text_ids(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", encode("text").alias("ids"))
+    wanted = sorted(encoded.collect(), key=lambda r: (r.doc_id is not None, r.doc_id))
+    found = C.read_ids(spark, C.write_ids(encoded, f"{scratch}/ids")).orderBy("start").collect()
+    assert [(r.doc_id, bytes(r.ids)) for r in found] == [(r.doc_id, bytes(r.ids)) for r in wanted]
+    counts = [len(r.ids) // 4 for r in wanted]
+    assert [r.n_ids for r in found] == counts and [r.start for r in found] == [sum(counts[:i]) for i in range(len(counts))]
+
+
+def test_no_ids_to_store(spark, scratch):
+    none = spark.createDataFrame([], "doc_id long, ids binary")
+    assert C.read_ids(spark, C.write_ids(none, f"{scratch}/ids")).count() == 0
