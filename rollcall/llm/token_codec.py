@@ -36,7 +36,7 @@ from rollcall.session import scratch_path
 END_ID = 0
 STEP = 256  # ids between two checkpoints
 IDS_AT_ONCE = 2**19  # ids packed or unpacked together, but for longer documents
-KNOWN_CHARACTERS = 2**22
+KNOWN_CHARACTERS = 2**23
 # Byte-level tokens never cross the borders of these pieces. A plain piece is one word of letters or one run of
 # symbols, with the space before it. Others run to the next white space and may hold several words.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ"
@@ -212,11 +212,10 @@ def write_ids(encoded: DataFrame, path: str) -> str:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                new = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(new) > len(found):
-                    new, found = found, new
-                found[: len(new)] += new
+            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+            if len(new) > len(found):
+                new, found = found, new
+            found[: len(new)] += new
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["id", "n"])
 
