@@ -57,7 +57,7 @@ def hash_tree(records: DataFrame) -> DataFrame:
 
     Rows that repeat a record at the same offset count once; different records
     at one offset are hashed together. A null record has a hash of its own, and
-    a null offset counts as -1.
+    a null offset counts as -1. Records with a null archive share one.
     """
     place = F.coalesce(F.col("offset").cast("long"), F.lit(-1)).alias("place")
     head = F.substring_index("record", "\r\n\r\n", 1)
@@ -86,6 +86,8 @@ def find_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     A changed record has the id or the offset of the original one. Offsets are
     those in the original, for extra records those in the replica.
     """
+    # In a struct a null equals a null, so joins keep records without an archive.
+    original, replica = (tree.withColumn("archive", F.struct("archive")) for tree in (original, replica))
     suspects = None
     for level in reversed(range(LEVELS)):
         sides = []
@@ -105,7 +107,8 @@ def find_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     changed = ours.join(left, ["archive", "place"], "left_anti").select("archive", F.col("place").alias("offset"), F.lit("changed").alias("damage"))
     sides = left.select("archive", "place", F.lit(1).alias("ours")).join(extra.select("archive", "place", F.lit(1).alias("theirs")), ["archive", "place"], "full")
     damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
-    return changed.union(sides.select("archive", F.col("place").alias("offset"), damage.alias("damage")))
+    found = changed.union(sides.select("archive", F.col("place").alias("offset"), damage.alias("damage")))
+    return found.select("archive.archive", "offset", "damage")
 
 
 def unmatched(ours: DataFrame, theirs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:

@@ -82,13 +82,17 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def candidate_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``(id, hashed, windows)``: for each id and hash of a text, the item-sized windows that share a 5-gram with an item in its place."""
-    grams = items.select("n_words", F.posexplode("item_grams").alias("item_at", "gram")).distinct()
+    """``(id, hashed, windows)``: for each id and hash of a text, the item-sized windows that share a 5-gram with an item in its place.
+
+    Each window carries the items it shares one with, so that it is compared with no others.
+    """
+    grams = items.select("item_id", "n_words", F.posexplode("item_grams").alias("item_at", "gram")).distinct()
     if grams.count() <= BROADCAST_GRAMS:
         grams = F.broadcast(grams)
     places = documents.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hashed"), F.posexplode(grams_of(words_of(F.col("text")))).alias("at", "gram"))
-    window = F.struct(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"), "n_words")
-    return places.join(grams, "gram").groupBy("id", "hashed").agg(F.collect_set(window).alias("windows"))
+    start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start")
+    windows = places.join(grams, "gram").groupBy("id", "hashed", start, "n_words").agg(F.collect_set("item_id").alias("item_ids"))
+    return windows.groupBy("id", "hashed").agg(F.collect_list(F.struct("start", "n_words", "item_ids")).alias("windows"))
 
 
 def short_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
@@ -115,17 +119,19 @@ def matches(documents: DataFrame, benchmark: DataFrame, least: float) -> DataFra
     texts = documents.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hashed")))
     windows = texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words"), F.explode("windows").alias("w"))
     part = F.slice("words", F.col("w.start") + 1, F.col("w.n_words"))
-    windows = windows.select("doc_id", "text_hash", "w.start", "w.n_words", grams_of(part).alias("grams")).where("size(grams) > 0")
+    windows = windows.select("doc_id", "text_hash", "w.start", "w.n_words", "w.item_ids", grams_of(part).alias("grams")).where("size(grams) > 0")
     windows = stored(windows.withColumn("hash", simhash(F.col("grams"))), "windows")
 
     near = documents.sparkSession.range(2**16).where(F.bit_count("id") <= RADIUS // 4).select(F.col("id").alias("flips"))
-    index = items.select("item_id", "n_words", F.explode(blocks(F.col("item_hash"))).alias("b")).join(F.broadcast(near))
-    index = index.select("item_id", "n_words", F.col("b.no").alias("no"), F.col("b.value").bitwiseXOR(F.col("flips")).alias("value"))
-    keys = windows.select("n_words", "hash", F.explode(blocks(F.col("hash"))).alias("b")).distinct()
-    keys = keys.select("n_words", "hash", F.col("b.no").alias("no"), F.col("b.value").alias("value"))
-    met = keys.join(index, ["n_words", "no", "value"]).select("hash", "item_id").distinct()
-
-    pairs = windows.drop("n_words").join(met, "hash").join(items, "item_id")
+    index = items.select("item_id", F.explode(blocks(F.col("item_hash"))).alias("b")).join(F.broadcast(near))
+    index = index.select("item_id", F.col("b.no").alias("no"), F.col("b.value").bitwiseXOR(F.col("flips")).alias("value"))
+    keys = windows.select("hash", F.explode("item_ids").alias("item_id")).distinct()
+    keys = keys.select("hash", "item_id", F.explode(blocks(F.col("hash"))).alias("b"))
+    keys = keys.select("hash", "item_id", F.col("b.no").alias("no"), F.col("b.value").alias("value"))
+    met = keys.join(index, ["item_id", "no", "value"]).select("hash", "item_id").distinct()
+
+    pairs = windows.drop("n_words").withColumn("item_id", F.explode("item_ids")).drop("item_ids")
+    pairs = pairs.join(met, ["hash", "item_id"]).join(items, "item_id")
     distance = F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash")))
     pairs = pairs.withColumn("distance", distance).where(F.col("distance") <= RADIUS)
     pairs = pairs.withColumn("similarity", similarity(F.col("grams"), F.col("item_grams"))).where(F.col("similarity") >= least)

@@ -31,8 +31,8 @@ PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField(
 
 def letters_of(text: str | None) -> str:
     """The words of a text, each between spaces; empty without a letter."""
-    words = LETTERS.findall((text or "").lower())
-    return f" {' '.join(words)} " if words else ""
+    words = " ".join(LETTERS.findall((text or "").lower()))
+    return f" {words} " if any(map(str.isalpha, words)) else ""  # the pattern also takes signs such as a half for letters
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:

@@ -123,7 +123,7 @@ def merge_words(symbols: np.ndarray, keys: np.ndarray, starts: np.ndarray, words
     same as skipping it when its turn comes. Words are taken in slices that
     fit the processor's cache; the few long ones left over finish together.
     """
-    limit = np.uint64(int(dropout * (2**64 - 1)))
+    limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
     remains = np.ones(len(symbols), bool)
 
     def offer(state, left: np.ndarray) -> None:

@@ -37,6 +37,10 @@ METRICS = {
     "repeated_words": (lambda m: F.greatest(m.n_repeat_words - 24, F.lit(0)) / m.n_words, 0.05, False),
 }
 
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED_LETTERS = 2 * MIN_WORDS
+
 _WEIGHTS = np.random.default_rng(8).integers(0, 2**63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -154,8 +158,17 @@ def judge(documents: DataFrame, **options) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, **options) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
-    return judge(documents, **options).where("kept").select("document.*")
+    """The documents that pass, with the columns they came with.
+
+    Rules on words say nothing about text without spaces between them. When at
+    least 40 letters and half of all characters are of such scripts, only
+    repeated lines count against a text.
+    """
+    text = F.col("document.text")
+    letters = F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))
+    unspaced = (letters >= UNSPACED_LETTERS) & (2 * letters >= F.col("m.word_chars"))
+    passes = F.col("kept") | (unspaced & ~F.array_contains("broken", "repeated_lines"))
+    return judge(documents, **options).where(passes).select("document.*")
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:

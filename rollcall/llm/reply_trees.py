@@ -74,17 +74,22 @@ def branch_paths(messages: DataFrame) -> DataFrame:
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths of each tree as texts.
 
-    ``messages`` has ``tree``, ``message`` (unique in its tree), ``parent``,
-    ``role``, ``text`` and ``score`` (null counts as 0). Returns ``tree``,
+    ``messages`` has ``tree``, ``message``, ``parent``, ``role``, ``text`` and
+    ``score`` (null counts as 0). Of rows that repeat a message of a tree, the
+    smallest counts, ordered by these columns. Returns ``tree``,
     ``branch`` (1 is best; ties go to the smaller leaf), ``score``, ``text``
     and ``loss_mask``: for every assistant text its turn, its first character
     in the whole text and in its turn, and its length.
     """
-    paths = stored(branch_paths(messages), "paths")
-    rows = paths.withColumn("tree", F.struct("tree")).join(messages.select(F.struct("tree").alias("tree"), "message", "role", "text", "score"), ["tree", "message"])
-    ranked = rows.groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
+    row = F.min(F.struct("parent", "role", "text", "score")).alias("row")
+    messages = stored(messages.groupBy("tree", "message").agg(row).select("tree", "message", "row.*"), "messages")
+    paths = stored(branch_paths(messages), "paths").withColumn("tree", F.struct("tree"))
+    messages = messages.withColumn("tree", F.struct("tree"))
+    scored = paths.join(messages.select("tree", "message", "score"), ["tree", "message"])
+    ranked = scored.groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    chosen = ranked.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
+    chosen = stored(ranked.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches), "branches")
+    rows = paths.join(chosen.select("tree", "leaf"), ["tree", "leaf"]).join(messages.drop("parent", "score"), ["tree", "message"])
 
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(OPEN), escape(one_line(role)), F.lit("\n"))
@@ -129,7 +134,7 @@ def as_messages(conversations: DataFrame) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats every conversation and describes what reads back: its turns and the text under the loss mask."""
-    rows = read_back(format_branches(stored(as_messages(conversations), "messages")))
+    rows = read_back(format_branches(as_messages(conversations)))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     trained = F.array_join("trained", "")
     return rows.select(

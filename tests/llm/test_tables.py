@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -98,6 +99,91 @@ def test_best_branch_of_a_tree_reads_back(spark):
     assert R.format_branches(messages, branches=5).count() == 2
 
 
+def test_leaks_match_a_scan_of_all_windows(spark):
+    pick = random.Random(8)
+    items = [(i, " ".join(f"b{pick.randrange(60)}" for _ in range(pick.randrange(25, 60)))) for i in range(12)]
+    rows, want = [], set()
+    for doc in range(60):
+        words = [f"b{pick.randrange(60)}" for _ in range(pick.randrange(50))]
+        if doc % 2:
+            copy = pick.choice(items)[1].split()
+            copy[pick.randrange(len(copy))] = "changed" if doc % 3 else copy[0]
+            at = pick.randrange(len(words) + 1)
+            words[at:at] = copy
+        rows.append((doc, " ".join(words)))
+
+    def grams(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    for doc, text in rows:
+        for item, body in items:
+            words, inside = text.split(), grams(body.split())
+            size = len(body.split())
+            for start in range(len(words)):
+                window = grams(words[start : start + size])
+                if window and sum((window & inside).values()) >= 0.75 * sum((window | inside).values()):
+                    want.add((doc, item))
+    documents = spark.createDataFrame(rows + [(99, None), (98, "")], "doc_id bigint, text string")
+    found = D.find_leaks(documents, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 5
+
+
+def test_text_without_spaces_is_kept(spark, documents):
+    # Made-up running text in a script without spaces, and one with too few letters.
+    rows = [*documents, (70, "".join(chr(0x4E00 + i * 7) for i in range(300)), "zh", "s", False), (71, "\u4e00\u4e01", "zh", "s", False)]
+    kept = {r.doc_id for r in Q.keep_good(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert 70 in kept and not kept & {0, 1, 2, 3, 71}
+
+
+def test_a_message_stored_twice_counts_once(spark):
+    rows = [(1, i, i - 1 or None, "user", f"m{i}", 0.0) for i in range(1, 13)] * 2 + [(1, 12, 11, "user", "z", 0.0)]
+    messages = spark.createDataFrame(rows, "tree bigint, message bigint, parent bigint, role string, text string, score double")
+    (best,) = R.read_back(R.format_branches(messages, branches=9)).collect()
+    assert [t.text for t in best.turns] == [f"m{i}" for i in range(1, 13)]
+
+
+def _best_paths(messages):
+    """The best path of every tree, by a walk from each leaf."""
+    trees = {}
+    for tree, message, parent, _, _, score in messages:
+        trees.setdefault(tree, {})[message] = parent, score
+    paths = {}
+    for tree, nodes in trees.items():
+        for leaf in set(nodes) - {parent for parent, _ in nodes.values()}:
+            path, at = [], leaf
+            while at in nodes:
+                path.append(at)
+                at = nodes[at][0]
+            mean = sum(nodes[m][1] for m in path) / len(path)
+            paths.setdefault(tree, []).append((-mean, leaf, path[::-1]))
+    return {tree: min(found)[2] for tree, found in paths.items()}
+
+
+def test_best_branches_match_a_walk_over_all_leaves(spark):
+    pick = random.Random(6)
+    rows = []
+    for tree in range(12):
+        for message in range(1, pick.randrange(2, 25)):
+            parent = pick.randrange(message) or None
+            rows.append((tree, message, parent, "user", str(message), pick.randrange(8) / 4))
+    messages = spark.createDataFrame(rows, "tree bigint, message bigint, parent bigint, role string, text string, score double")
+    found = {r.tree: [int(t.text) for t in r.turns] for r in R.read_back(R.format_branches(messages)).collect()}
+    assert found == _best_paths(rows)
+    assert R.format_branches(messages.limit(0)).count() == 0
+
+
+def test_damage_outside_any_archive_is_found(spark):
+    # Damaged on purpose: the second record of the copy.
+    records = [(None, 0, "a"), (None, 5, "b"), (1, 0, "c")]
+    copy = [(None, 0, "a"), (None, 5, "x"), (1, 0, "c")]
+    trees = [A.hash_tree(spark.createDataFrame(rows, "archive bigint, offset bigint, record string")) for rows in (records, copy)]
+    assert [tuple(r) for r in A.find_damage(*trees).collect()] == [(None, 5, "changed")]
+
+
+def test_signs_are_no_letters():
+    assert [L.letters_of(text) for text in ("½ ² ①", "12 _", None, "", "½ a")] == ["", "", "", "", " ½ a "]
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = [(i, f"http://a/{i}", hashlib.sha256(b"%d" % i).hexdigest() * 40) for i in range(300)] + [(300, None, None)]
     records = A.archive_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), pages_per_archive=120)

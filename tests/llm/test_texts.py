@@ -38,6 +38,12 @@ def test_dropout_varies_repeats_and_decodes():
     assert [P.decode_ids(ids, words) for ids in first] == texts
 
 
+def test_full_dropout_leaves_characters():
+    words, (ids,) = _pieces(["national park"], dropout=1.0)
+    assert P.decode_ids(ids, words) == "national park"
+    assert len(ids) >= len("national park")
+
+
 def test_remembered_stretches_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, tokenizer = C.TextEncoder(path), Tokenizer.from_file(path)
