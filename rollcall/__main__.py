@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from rollcall.plans import approx, audit, ingest, reports, responses, storage, stored_reports, suite
+from rollcall.plans import approx, audit, ingest, reports, responses, storage, stored_reports, suite, upkeep
 from rollcall.streaming import jobs as streaming
 
-MODULES = [reports, stored_reports, stored_reports, audit, approx, responses, ingest, storage, suite, streaming]
+MODULES = [reports, stored_reports, audit, approx, responses, ingest, storage, upkeep, suite, streaming]
 
 
 def jobs() -> dict:

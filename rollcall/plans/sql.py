@@ -274,3 +274,34 @@ c AS (SELECT m.run, s.* FROM m JOIN s ON s.id = m.id AND s.stored = m.stored)
 SELECT c.run, t.type, CAST(count(DISTINCT c.id) AS BIGINT) AS amount
 FROM (SELECT run, id, {USER_TYPE.replace("1687046400", "run // 1000 - 15552000")} AS user_type FROM c) c
 JOIN type_labels t USING (user_type) GROUP BY 1, 2"""
+
+REPAIR_AND_EXTEND = f"""WITH c AS ({CLEANED_PROFILES}),
+account_rows AS ({STORED_ROWS}
+  UNION ALL SELECT * FROM c WHERE id >= 1 AND id NOT IN (SELECT id FROM account_shards))
+{EXTENDED.replace("account_shards", "account_rows")} WHERE id < 837015103"""
+
+RECHECK_LIVE_ACCOUNTS = f"""WITH s AS (SELECT id, deactivated, {RUN} AS run FROM account_shards),
+live AS (SELECT DISTINCT s.id FROM s JOIN (SELECT id, max(run) AS run FROM s GROUP BY id) m ON m.id = s.id AND m.run = s.run
+         WHERE s.deactivated IS NULL)
+SELECT live.id, CAST(CASE WHEN p.deactivated = 'deleted' THEN 3 WHEN p.deactivated IS NOT NULL THEN 4 END AS INTEGER) AS status
+FROM live LEFT JOIN service_profiles p ON p.id = live.id
+WHERE p.id IS NULL OR p.deactivated IS NOT NULL"""
+
+BACKFILL_RESULTS = f"""WITH l AS (
+  SELECT DISTINCT CAST(regexp_extract(source_file, '^non-existing_([0-9]+)/[^/]+$', 1) AS BIGINT) AS list_run, id
+  FROM ({VALID_ID_LINES}) WHERE regexp_matches(source_file, '^non-existing_[0-9]+/[^/]+$')),
+f AS (SELECT id, min({RUN}) AS run FROM account_shards GROUP BY id)
+SELECT list_run, CAST(count(*) AS BIGINT) AS ids,
+  CAST(count(*) FILTER (WHERE f.run <= list_run) AS BIGINT) AS known,
+  CAST(count(*) FILTER (WHERE f.run > list_run) AS BIGINT) AS recovered,
+  CAST(count(*) FILTER (WHERE f.run IS NULL) AS BIGINT) AS missing
+FROM l LEFT JOIN f USING (id) GROUP BY list_run"""
+
+RETIRE_SHARDS = """WITH r AS (SELECT *, regexp_full_match(shard, 'data_0_0_[0-9]+') AS copy FROM account_shards),
+c AS (SELECT shard, copy,
+    count(*) FILTER (WHERE copy) OVER record < count(*) FILTER (WHERE NOT copy) OVER record AS uncovered
+  FROM r WINDOW record AS (PARTITION BY id, city, country, first_name, last_name, last_seen, can_access_closed, is_closed,
+    photos, deactivated))
+SELECT shard, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE uncovered) AS BIGINT) AS uncovered,
+  count(*) FILTER (WHERE uncovered) = 0 AS retired
+FROM c WHERE NOT copy GROUP BY shard"""

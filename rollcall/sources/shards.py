@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schemas import ACCOUNT_COLUMNS, USERS_DDL, users_schema
+from rollcall.sources import fs
 
 SHARD_GLOB = "data_*_*_*"
+COPY_GLOB = "data_0_0_*"
+RETIRED = "_retired"  # beside the shards, where shard scans do not look
 
 
 def shard_of_file(file_path) -> F.Column:
@@ -26,6 +29,36 @@ def scan_shards(spark: SparkSession, glob: str) -> DataFrame:
     return df.select(*df.columns, shard_of_file(F.col("_metadata.file_path")).alias("shard"))
 
 
+def retire(spark: SparkSession, folder: str, verdicts: DataFrame, millis: int) -> str:
+    """Note which shards of ``folder`` later scans can leave out; no shard is moved or changed.
+
+    ``verdicts`` has ``shard`` and ``retired``. The consolidated copies present
+    now are noted too, because the retired rows live on in them alone.
+    """
+    copies = F.array(*[F.lit(_name(path)) for path in fs.glob(spark, f"{folder}/{COPY_GLOB}")]).cast("array<string>")
+    path = f"{folder}/{RETIRED}/{millis:020d}"
+    verdicts.where("retired").select("shard", copies.alias("copies")).coalesce(1).write.parquet(path)
+    return path
+
+
+def scan_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """All shards of ``folder`` but those the latest ``retire`` left out, with a ``shard`` column.
+
+    When a consolidated copy noted then is gone, every shard is read again.
+    """
+    paths = {_name(path): path for path in fs.glob(spark, f"{folder}/{SHARD_GLOB}")}
+    notes = [path for path in fs.glob(spark, f"{folder}/{RETIRED}/*") if fs.exists(spark, f"{path}/_SUCCESS")]
+    for note in spark.read.parquet(notes[-1]).collect() if notes else []:  # one row per retired shard
+        if set(note.copies) <= paths.keys():
+            paths.pop(note.shard, None)
+    df = spark.read.schema(users_schema()).parquet(*paths.values())
+    return df.select(*df.columns, shard_of_file(F.col("_metadata.file_path")).alias("shard"))
+
+
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[1]
+
+
 def scan_typed(spark: SparkSession, glob: str) -> DataFrame:
     """Shards under the declared account schema: exactly the ten columns.
 
