@@ -5,12 +5,15 @@ incidence matrix with its transpose. That product is almost empty, so only the
 blocks that can hold a link are computed:
 
 1. Documents with equal n-gram sets become one row of the matrix.
-2. Rows are grouped by min-hash bands. Two rows at the least similarity miss
-   each other in all bands with a chance of about one in 100 million.
-3. Each group is a block of the product. A group beyond ``block`` rows is cut
-   into parts, and every pair of parts is a block of its own, so no task holds
-   more than two parts whatever the group's size.
-4. Within a block overlap counts are summed n-gram by n-gram, and a pair is
+2. Rows meet by min-hash bands. Two rows at the least similarity miss each
+   other in all bands with a chance of about one in 100 million.
+3. Rows that meet are compared by short sketches, and only those that may be
+   similar are tied into a group. Pages that share a footer and little else
+   meet often, yet form no group.
+4. Each group is a block of the product. A group beyond ``block`` rows, or with
+   very many n-grams, is cut into parts, and every pair of parts is a block of
+   its own, so no task holds more than two parts whatever the group's size.
+5. Within a block overlap counts are summed n-gram by n-gram, and a pair is
    dropped when its count stays below the bound its two sizes set.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.
@@ -34,6 +37,11 @@ from rollcall.llm.tables import read, stored, utf8_values
 
 WORDS = 5
 BANDS, BAND_ROWS = 48, 4
+# Low bytes of all min-hashes sketch a set. At the least similarity 144 of 192 agree on average,
+# and fewer than 108 with a chance of about one in a billion.
+ALIKE = 108
+SKETCHES = 4096  # sketches in a part of a band
+GRAMS = 2**22  # n-grams in a part of a group
 FEW = 16  # n-grams in up to this many rows of a block are counted pair by pair, the others as a dense product
 COLUMNS = 512  # n-grams of a dense product at a time
 
@@ -87,8 +95,8 @@ def set_key(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else 0
 
 
-def band_keys(grams: np.ndarray) -> np.ndarray:
-    """One key per band of min-hashes. Sets of similarity s share a given band with chance s ** 4."""
+def band_keys(grams: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """One key per band of min-hashes, and the set's sketch. Sets of similarity s share a given band with chance s ** 4."""
     short = (grams >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(_SCALES), 2**32 - 1, np.uint32)
     for i in range(0, len(short), 256):
@@ -97,29 +105,92 @@ def band_keys(grams: np.ndarray) -> np.ndarray:
     for row in lowest.reshape(BANDS, BAND_ROWS).T:
         keys = (keys ^ row) * _ODD
         keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64)
+    return keys.view(np.int64), lowest.astype(np.uint8).tobytes()
 
 
 def signed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` of the n-gram set and its ``bands``, one row per document."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` of the n-gram set, its ``bands`` and ``sketch``, one row per document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands = [], [], [np.zeros(0, np.int64)]
+            sizes, keys, bands, sketches = [], [], [np.zeros(0, np.int64)], []
             for text in utf8_values(batch.column("text")):
                 grams = shingle_set(text)
                 sizes.append(len(grams))
                 keys.append(set_key(grams))
-                if len(grams):
-                    bands.append(band_keys(grams))
+                band, sketch = band_keys(grams) if len(grams) else (bands[0], None)
+                bands.append(band)
+                sketches.append(sketch)
             offsets = np.append(0, np.cumsum(np.array(sizes, np.int64) > 0) * BANDS).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands)))
             columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n_shingles", "key", "bands"])
+            columns.append(pa.array(sketches, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n_shingles", "key", "bands", "sketch"])
 
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    return rows.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, key long, bands array<long>")
+    return rows.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, key long, bands array<long>, sketch binary")
+
+
+def clusters(sketches: np.ndarray) -> np.ndarray:
+    """For each row, the first row it is connected to over sketches that agree in at least ``ALIKE`` places.
+
+    A row is compared only with rows not yet reached, so a group of near copies takes one comparison per row.
+    """
+    labels = np.arange(len(sketches))
+    left = labels.copy()
+    while len(left):
+        first, reached = left[0], [sketches[0]]
+        left, sketches = left[1:], sketches[1:]
+        while reached and len(left):
+            alike = np.count_nonzero(sketches == reached.pop(), axis=1) >= ALIKE
+            if alike.any():
+                labels[left[alike]] = first
+                reached.extend(sketches[alike])
+                left, sketches = left[~alike], sketches[~alike]
+    return labels
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair ``(low, high)`` that its ``part`` forms; its group has ``parts`` parts."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return rows.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other")
+
+
+def similar_groups(classes: DataFrame) -> DataFrame:
+    """``(key, component)`` of the n-gram sets that may be similar to another; sets without such a partner are left out.
+
+    ``classes`` has ``key``, ``bands`` and ``sketch``, one row per set.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, keys, sketches = None, [], []
+
+        def ties() -> pa.RecordBatch:
+            found = np.array(keys, np.int64)
+            first = found[clusters(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(keys), -1))]
+            tied = found != first
+            return pa.RecordBatch.from_arrays([pa.array(found[tied]), pa.array(first[tied])], names=["a", "b"])
+
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "key", "sketch")))
+            for *block, key, sketch in rows:
+                if block != place:
+                    if len(keys) > 1:
+                        yield ties()
+                    place, keys, sketches = block, [], []
+                keys.append(key)
+                sketches.append(sketch)
+        if len(keys) > 1:
+            yield ties()
+
+    bands = classes.select("key", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = bands.join(shared, "band").select("band", "key", F.ceil(F.col("n") / SKETCHES).alias("parts"))
+    rows = in_parts(met.join(classes.select("key", "sketch"), "key")).select("band", "low", "high", "key", "sketch")
+    rows = rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return connected_components(rows.mapInArrow(tie, "a long, b long")).withColumnRenamed("node", "key")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -220,21 +291,16 @@ def join_similar(documents: DataFrame, block: int = 1024) -> DataFrame:
 def join_texts(documents: DataFrame, block: int = 1024) -> DataFrame:
     """The rows of ``join_similar`` with ``text_hash``, which tells texts under a repeated id apart."""
     rows = stored(signed(documents), "signed")
-    classes = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    classes = stored(classes, "classes")
-    bands = classes.select("key", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = stored(connected_components(bands.join(hubs, "band").select(F.col("key").alias("a"), F.col("hub").alias("b"))), "groups")
+    first = F.min("doc_id").alias("first_id")
+    same = [F.any_value(c).alias(c) for c in ("n_shingles", "bands", "sketch")]
+    classes = stored(rows.where("n_shingles > 0").groupBy("key").agg(first, *same), "classes")
+    groups = stored(similar_groups(classes), "groups").join(classes.select("key", "first_id", "n_shingles"), "key")
 
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / block).alias("parts"))
-    part = F.pmod(F.xxhash64("key"), F.col("parts"))
-    members = groups.withColumnRenamed("node", "key").join(parts, "component").join(classes.select("key", "first_id"), "key")
-    members = members.select("key", "first_id", "component", "parts", part.alias("part"))
+    size = F.greatest(F.count("*") / block, F.sum("n_shingles") / GRAMS)
+    members = groups.join(groups.groupBy("component").agg(F.ceil(size).alias("parts")), "component")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    texts = texts.select("component", "part", "key", "text", other)
-    texts = texts.select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "key", "text")
+    texts = texts.join(members, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("component", "parts", "key", "text")
+    texts = in_parts(texts).select("component", "low", "high", "part", "key", "text")
     links = stored(block_links(texts), "links")
 
     labels = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
@@ -243,7 +309,7 @@ def join_texts(documents: DataFrame, block: int = 1024) -> DataFrame:
     named = stored(named.select("key", "first_id", F.coalesce("component", "key").alias("component"), "n_links"), "labels")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(smallest, "component").select("key", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    result = rows.drop("bands").join(named, "key", "left")
+    result = rows.drop("bands", "sketch").join(named, "key", "left")
     own = F.coalesce("component_id", "doc_id").alias("component_id")
     return result.select("doc_id", "text_hash", "n_shingles", own, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

@@ -54,6 +54,31 @@ def test_similarity_components_match_all_pairs(spark, documents, block):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == _components(documents)
 
 
+def test_pages_that_share_a_footer_form_no_group(spark):
+    pick = random.Random(8)
+    footer = " ".join(f"footer{i}" for i in range(50))
+    pages = [(i, " ".join(f"w{pick.randrange(10**6)}" for _ in range(54)) + " " + footer) for i in range(600)]
+    copy = pages[7][1].split()
+    copy[0] = "changed"
+    pages.append((600, " ".join(copy)))
+    rows = J.signed(spark.createDataFrame(pages, "doc_id bigint, text string"))
+    names = {r.key: r.doc_id for r in rows.collect()}
+    met = rows.selectExpr("key", "explode(bands) as band").groupBy("band").count().where("count > 1").count()
+    assert met > 50  # the pages do share bands
+    groups = {}
+    for r in J.similar_groups(rows).collect():
+        groups.setdefault(r.component, set()).add(names[r.key])
+    assert {7, 600} in groups.values() and max(map(len, groups.values())) < 10
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_sets_that_meet_in_very_frequent_bands_are_compared_in_parts(spark, documents, monkeypatch, size):
+    monkeypatch.setattr(J, "SKETCHES", size)
+    monkeypatch.setattr(J, "GRAMS", 500)
+    got = J.join_similar(spark.createDataFrame(documents, DOCUMENTS))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == _components(documents)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (5, 5)], "a bigint, b bigint")
     got = {r.node: r.component for r in connected_components(edges).collect()}
