@@ -66,14 +66,29 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.8,
     "secret": 1.0, "credential": 1.0, "credentials": 1.0, "token": 0.9, "apikey": 0.9,
-    "private": 0.7, "auth": 0.7, "signature": 0.6, "key": 0.6,
 }
+# These parts also stand in ordinary settings, so their values must look random too.
+AMBIGUOUS = {"private": 0.7, "auth": 0.7, "signature": 0.6, "key": 0.6}
+# Before "key", these name a field or an entry.
+KEY_USES = {"sort", "primary", "foreign", "partition", "cache", "row", "group", "unique", "index", "order", "public", "hot", "shortcut"}
+# Words, run together or joined by signs, perhaps with a number behind them.
+WORDY = re.compile(r"(?:(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}+)[\W_]*+)++\d{0,4}")
 HARMLESS = {"example", "changeme", "placeholder", "none", "null", "true", "false", "undefined", "your"}
 
 
-def name_weight(name: str) -> float:
+def name_weight(name: str, literal: str) -> float:
+    """How surely ``name`` marks ``literal`` as a credential."""
     parts = [part.lower() for part in NAME_PARTS.findall(name)]
-    return max((SENSITIVE.get(part, 0.0) for part in parts), default=0.0)
+    weights = [SENSITIVE.get(part, 0.0) for part in parts]
+    if looks_random(literal):
+        pairs = zip(["", *parts], parts)
+        weights += [AMBIGUOUS.get(part, 0.0) for before, part in pairs if not (part == "key" and before in KEY_USES)]
+    return max(weights, default=0.0)
+
+
+def looks_random(literal: str) -> bool:
+    """Letters and digits mixed, or letters that do not read as words."""
+    return any(c.isalpha() for c in literal) and not WORDY.fullmatch(literal)
 
 
 def literal_weight(literal: str) -> float:
@@ -126,8 +141,9 @@ def assigned_literals(text: str, least: float = 0.35) -> list[tuple[int, int]]:
         if not quoted:
             span = constants.get(text[span[0] : span[1]], span)
         constants.update(dict.fromkeys(names, span))
-        weight = max(map(name_weight, names))
-        if weight and weight * literal_weight(text[span[0] : span[1]]) >= least:
+        literal = text[span[0] : span[1]]
+        weight = literal_weight(literal)
+        if weight >= least and weight * max(name_weight(name, literal) for name in names) >= least:
             found.add(span)
     return sorted(found)
 

@@ -109,6 +109,21 @@ def test_secrets_are_found_in_all_forms_of_assignment():
         assert S.find_secrets(text) == [], text
 
 
+def test_ordinary_settings_are_no_secrets():
+    settings = [
+        'sort_key = "customer_name"', "primary_key='customer_id_number'", 'key: "Mediterranean"', "auth: required", "auth_mode = OAuthClient",
+        "public_key: 4fK29sLqpz77Xv", "partition_key=created_2024", 'key = "content-type"', "keyboard: qwertz12345a", "signature: Yours sincerely",
+        "private: repository", "group_key = 'region9f3a'", "key: 2024-05-12", "cacheKey: userProfile2",
+    ]
+    for text in settings:
+        assert S.find_secrets(text) == [], text
+        assert S.redact(text) == text
+    # Made-up credentials for the test.
+    for form in ["key = '%s'", "auth: %s", "private_key=%s", "signingKey: '%s'", "request_signature = %s"]:
+        text = form % "hG7fk29dLqpz"
+        assert "hG7fk29dLqpz" not in S.redact(text), text
+
+
 def test_stored_ids_read_back(spark, scratch):
     texts = ["one two", "", None, "one two", "three, don't\n\n  " * 900, "é中 \x1c½"]
     rows = [(7, texts[0]), (3, texts[1]), (5, texts[2]), (9, texts[3]), (1, texts[4]), (None, texts[5])]
