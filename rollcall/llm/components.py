@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.tables import stored
 
+SHARES = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
 
     Alternates two steps until each node points straight at the smallest of its
     component: link every larger neighbour to the smallest one around, then
-    every smaller neighbour too. Each step is one aggregation and one join, so
-    a node with very many neighbours is reduced before it moves. Every round is
+    every smaller neighbour too. The neighbours of a node are dealt into
+    ``SHARES`` shares, so one with very many neighbours keeps several tasks busy. Every round is
     written and read back, which keeps plans short and lets lost executors be
     replaced. Links of a node to itself are ignored.
     """
@@ -37,8 +39,10 @@ def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Each edge ``(a, b)`` with ``low``, the smallest of ``a`` and all its neighbours."""
-    lows = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return edges.join(lows, "a")
+    edges = edges.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    shares = edges.groupBy("a", "share").agg(F.min("b").alias("low"))
+    lows = shares.groupBy("a").agg(F.least("a", F.min("low")).alias("low"), F.collect_list("share").alias("shares"))
+    return edges.join(lows.select("a", "low", F.explode("shares").alias("share")), ["a", "share"]).drop("share")
 
 
 def _is_flat(edges: DataFrame) -> bool:
