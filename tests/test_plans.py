@@ -1,7 +1,10 @@
 """Plan checks: labels broadcast, no Python in the reports, filters pushed down."""
 
+from rollcall.operators import requests as Q
+from rollcall.operators.service import PacedService, TableService, assemble_responses
 from rollcall.plans import audit as A
 from rollcall.plans import reports as P
+from rollcall.sources.tables import SERVICE_PHOTOS, SERVICE_PROFILES, TABLE_SCHEMAS
 
 
 def _plan(df):
@@ -38,3 +41,20 @@ def test_gap_search_moves_no_large_table_to_one_partition(spark, sf001):
     for part in plan.split("Exchange SinglePartition")[1:]:
         head = part.split("Exchange", 1)[0]
         assert "FileScan" not in head
+
+
+def test_answers_for_a_long_range_broadcast_nothing(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    def accounts(table, key):
+        fields = StructType.fromDDL(TABLE_SCHEMAS[table]).fields
+        return spark.range(1, 17_500_001).select(*[(F.col("id") if f.name == key else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+    photos = accounts(SERVICE_PHOTOS, "owner_id").withColumn("album_id", F.lit("profile"))
+    tables = TableService(accounts(SERVICE_PROFILES, "id"), photos)
+    requests = Q.group_requests(spark, 1, 17_500_000)
+    for service in [tables, PacedService(tables, ["made-up credential"])]:
+        assert "BroadcastExchange" not in _plan(service.fetch(requests)), type(service).__name__
+    by_number = assemble_responses(requests, tables.profiles, tables.photos, span=(1, 17_500_000))
+    assert "BroadcastExchange" not in _plan(by_number)
