@@ -1,9 +1,11 @@
 import json
+import threading
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rollcall.operators import requests as Q
-from rollcall.operators.service import HttpService, Pacer
+from rollcall.operators.service import HttpService, Pacer, fetch_partition
 
 
 class FakeClock:
@@ -79,3 +81,26 @@ def test_slots_are_placed_in_their_own_partitions(spark):
     placed = Q.place_slots(Q.assign_slots(reqs, 4, batch_size=24 * 42), 4)
     parts = placed.select("slot", F.spark_partition_id().alias("p")).distinct().collect()
     assert sorted((r.slot, r.p) for r in parts) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
+def test_credentials_of_one_task_work_side_by_side():
+    both = threading.Barrier(2, timeout=20)
+
+    def transport(request, credential):  # passes only while the other credential is sending too
+        both.wait()
+        return 200, credential
+
+    run = fetch_partition(["a", "b"], transport, 1, lambda: Pacer(rate=1000.0))
+    requests = [pa.RecordBatch.from_pylist([{"request_no": n, "slot": n // 3} for n in part]) for part in ([0, 1, 2, 3], [4, 5])]
+    rows = [row for batch in run(requests) for row in batch.to_pylist()]
+    assert [(r["request_no"], r["status"], r["body"]) for r in rows] == [(n, 200, "aaabbb"[n]) for n in range(6)]
+
+
+def test_more_credentials_than_cores_share_the_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"made-up {i}" for i in range(2 * cores)]
+    service = HttpService(names, transport=lambda request, credential: (200, credential), rate=1000.0)
+    rows = service.fetch(Q.group_requests(spark, 1, 24 * 10 * len(names))).select("body", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 10 * len(names)
+    assert len({r.task for r in rows}) == cores
+    assert sorted({(r.body, r.task) for r in rows}) == sorted((name, i % cores) for i, name in enumerate(names))
