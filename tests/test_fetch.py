@@ -3,9 +3,12 @@ import threading
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.operators import requests as Q
-from rollcall.operators.service import HttpService, Pacer, fetch_partition
+from rollcall.operators.service import HttpService, PacedService, Pacer, TableService, fetch_partition
+from rollcall.plans import crawl
+from rollcall.sources.tables import SERVICE_PHOTOS, SERVICE_PROFILES, TABLE_SCHEMAS
 
 
 class FakeClock:
@@ -104,3 +107,30 @@ def test_more_credentials_than_cores_share_the_tasks(spark):
     assert len(rows) == 10 * len(names)
     assert len({r.task for r in rows}) == cores
     assert sorted({(r.body, r.task) for r in rows}) == sorted((name, i % cores) for i, name in enumerate(names))
+
+
+def test_range_crawl_keeps_all_credentials_at_work_on_few_cores(spark, scratch):
+    kept = f"{scratch}/kept"
+
+    class KeptAnswers(PacedService):
+        """Notes when each answer came, and in which task."""
+
+        def fetch(self, requests):
+            super().fetch(requests).withColumn("task", F.spark_partition_id()).write.parquet(kept)
+            return spark.read.parquet(kept).drop("task")
+
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"made-up {i}" for i in range(2 * cores)]
+    ids = 24 * 3 * len(names)  # three requests for each credential
+    profiles = spark.range(1, ids + 1).selectExpr("id", "false AS has_photo_list")
+    fields = {f.name: f.dataType for f in StructType.fromDDL(TABLE_SCHEMAS[SERVICE_PROFILES])}
+    profiles = profiles.select(*[(F.col(c) if c in profiles.columns else F.lit(None)).cast(t).alias(c) for c, t in fields.items()])
+    tables = TableService(profiles, spark.createDataFrame([], TABLE_SCHEMAS[SERVICE_PHOTOS]))
+    result = crawl.ingest_range(spark, KeptAnswers(tables, names), 1, ids - 1, scratch, shard_files=1)
+    assert sorted(r.id for r in result.shard.select("id").collect()) == list(range(1, ids + 1))
+    tasks = {}
+    for r in spark.read.parquet(kept).collect():
+        tasks.setdefault(r.task, {}).setdefault(r.request_no // 3, []).append(r.fetched_at)
+    assert len(tasks) == cores
+    for first, second in (times.values() for times in tasks.values()):
+        assert min(first) < max(second) and min(second) < max(first)
